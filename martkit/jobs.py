@@ -13,12 +13,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.contracts import RAW_COLUMNS, RAW_KEYS
+from martkit.contracts import RAW_COLUMNS, RAW_KEYS, STAR_BY_NAME
 from martkit.functions.dates import parse_mixed_date
-from martkit.operators import cleaning, quality
+from martkit.operators import approx, cleaning, generate, quality
+from martkit.operators.merge import change_report, check_source_keys
+from martkit.operators.quality import SuiteThresholds
 from martkit.operators.star import Star, build_dim_date, build_fact_orders, build_star
-from martkit.plans import reports
-from martkit.sources.tables import read_raw, read_warehouse
+from martkit.plans import pipeline, profiling, reports
+from martkit.plans.publish import GateRefused
+from martkit.plans.warehouse import Warehouse, load_report, merge_into
+from martkit.sources.staging import typed_select
+from martkit.sources.tables import read_raw, read_warehouse, table_path
+from martkit.sources.zones import copy_dataset, dataset_manifest
+from martkit.workspace import run_folder
 
 # Load time of the warehouse jobs' merges.
 DEFAULT_LOAD_TIME = datetime(2025, 12, 1, 0, 0, 0)
@@ -207,3 +214,327 @@ def check_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def check_value_range(spark: SparkSession, folder: str) -> DataFrame:
     """Fact values outside their allowed inclusive ranges."""
     return quality.value_range_report(_fact(spark, folder), [("quantity", 1, 100), ("line_total", 0, 100000)])
+
+
+# ---- publish, zones and files ----------------------------------------------------------
+
+WAREHOUSE_TABLES = {t: f"wh_{t}" for t in ("dim_customers", "dim_products", "dim_date", "fact_orders")}
+
+
+def raw_to_star_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The transform job into a fresh processed zone; returns the nine-rule report."""
+    out = run_folder(spark, "raw-to-star")
+    return pipeline.raw_to_star_publish(spark, folder, f"{out}/processed", job_name="raw_to_star_publish").report
+
+
+def etl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The local run: inferred raw schemas (logged), star row counts, gated publish."""
+    out = run_folder(spark, "etl-run")
+    return pipeline.local_run(spark, folder, f"{out}/processed", f"{out}/csv", job_name="etl_run_summary")
+
+
+def gated_publish_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The gated publish with quantity in [1, 5] and line_total in [0, 1000]: the report of a
+    refused publish (the library raises; this job returns what the gate saw)."""
+    out = run_folder(spark, "strict-publish")
+    strict = SuiteThresholds(quantity_range=(1, 5), line_total_range=(0, 1000))
+    try:
+        return pipeline.raw_to_star_publish(spark, folder, f"{out}/processed", "gated_publish_strict", strict).report
+    except GateRefused as refused:
+        return refused.report
+
+
+def processed_zone_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files and rows of each published star table."""
+    out = f"{run_folder(spark, 'manifest')}/processed"
+    result = pipeline.raw_to_star_publish(spark, folder, out, job_name="processed_zone_manifest")
+    parts = [dataset_manifest(spark, path, name) for name, path in result.locations.items()]
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.union(p)
+    return manifest
+
+
+def staged_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table published as Parquet and read back by field name with warehouse types."""
+    out = run_folder(spark, "staged-scan")
+    return pipeline.publish_fact_and_stage(spark, _fact(spark, folder), f"{out}/fact_orders")
+
+
+def zone_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """raw_orders copied into a raw zone, replacing the destination; read back."""
+    dest = f"{run_folder(spark, 'zone-copy')}/raw/raw_orders"
+    return copy_dataset(spark, table_path(folder, "raw_orders"), dest)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw table written as header CSV and read back as text, with mismatch counts."""
+    raw = {t: read_table_all(spark, folder, t) for t in RAW_COLUMNS}
+    return pipeline.csv_round_trip(spark, raw, run_folder(spark, "csv-round-trip"))
+
+
+def raw_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types Spark infers from each raw table's CSV form (a diagnostic)."""
+    raw = {t: read_table_all(spark, folder, t) for t in RAW_COLUMNS}
+    return pipeline.discover_raw_schemas(spark, raw, run_folder(spark, "schema-discovery"))
+
+
+def read_table_all(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, table))
+
+
+# ---- warehouse -------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, folder: str, job: str) -> tuple[Warehouse, str]:
+    """A warehouse starting from the folder's earlier load, in a fresh run folder."""
+    root = run_folder(spark, job)
+    database = "martkit_" + root.rsplit("-", 1)[-1]
+    existing = {t: table_path(folder, name) for t, name in WAREHOUSE_TABLES.items()}
+    return pipeline.warehouse_over(spark, database, root, existing), root
+
+
+def _merge_job(spark: SparkSession, folder: str, table: str, source: DataFrame) -> DataFrame:
+    wh, _ = _warehouse(spark, folder, f"merge-{table}")
+    check_source_keys(source, FACT_KEYS[table], table)
+    typed = stage_one(wh, table, source)
+    merge_into(wh, table, typed, DEFAULT_LOAD_TIME)
+    return wh.read(table)
+
+
+FACT_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "dim_date": "date_key", "fact_orders": "order_id"}
+
+
+def stage_one(wh: Warehouse, table: str, source: DataFrame) -> DataFrame:
+    """A star table by field name, cast to the types of its warehouse table."""
+    contract = STAR_BY_NAME[table]
+    types = {f.name: f.dataType.simpleString() for f in wh.read(table).schema.fields if f.name in contract.data_columns}
+    return typed_select(source, contract, types)
+
+
+def merge_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the cleaned customers into the warehouse customer table."""
+    return _merge_job(spark, folder, "dim_customers", _dim_customers(spark, folder))
+
+
+def merge_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the cleaned products into the warehouse product table."""
+    return _merge_job(spark, folder, "dim_products", _dim_products(spark, folder))
+
+
+def merge_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert unseen dates into the warehouse date table."""
+    return _merge_job(spark, folder, "dim_date", dim_date(spark, folder))
+
+
+def merge_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the order facts into the warehouse fact table."""
+    return _merge_job(spark, folder, "fact_orders", _fact(spark, folder))
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform, gated publish, then merge customers, products, dates and facts."""
+    wh, root = _warehouse(spark, folder, "warehouse-load")
+    return pipeline.warehouse_load(spark, wh, folder, f"{root}/processed", DEFAULT_LOAD_TIME)
+
+
+def warehouse_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A load stopped after the dimension merges of customers and products, then rerun whole;
+    returns what the rerun did."""
+    wh, root = _warehouse(spark, folder, "load-restart")
+    processed = f"{root}/processed"
+    pipeline.raw_to_star_publish(spark, folder, processed)
+    pipeline.load_published(spark, wh, processed, DEFAULT_LOAD_TIME, tables=("dim_customers", "dim_products"))
+    return load_report(spark, pipeline.load_published(spark, wh, processed, DEFAULT_LOAD_TIME))
+
+
+def merge_repeat_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The load run twice (the second later); what the second run did and changed."""
+    wh, root = _warehouse(spark, folder, "repeat-check")
+    processed = f"{root}/processed"
+    pipeline.raw_to_star_publish(spark, folder, processed)
+    pipeline.load_published(spark, wh, processed, DEFAULT_LOAD_TIME)
+    before = {t: wh.location(t) for t in WAREHOUSE_TABLES}
+    second = load_report(spark, pipeline.load_published(spark, wh, processed, datetime(2025, 12, 2, 0, 0, 0)))
+    changed = pipeline.compare_versions(spark, before, wh)
+    counts = {r["table_name"]: r["rows_changed"] for r in changed.collect()}
+    rows = [(r["table_name"], r["inserted"], r["updated"], int(counts[r["table_name"]])) for r in second.collect()]
+    return spark.createDataFrame(rows, "table_name string, inserted bigint, updated bigint, rows_changed bigint")
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gated publish, warehouse load, then monthly revenue by category over the warehouse."""
+    wh, root = _warehouse(spark, folder, "refresh")
+    pipeline.warehouse_load(spark, wh, folder, f"{root}/processed", DEFAULT_LOAD_TIME).collect()
+    return reports.monthly_revenue_by_category(wh.read("fact_orders"), wh.read("dim_date"), wh.read("dim_products"))
+
+
+def backfill_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """One warehouse load per landing month from the earlier warehouse state; the fact table
+    after the last month."""
+    wh, _ = _warehouse(spark, folder, "backfill")
+    raw = {t: _raw(spark, folder, t) for t in RAW_COLUMNS}
+    pipeline.backfill_monthly(spark, raw, wh)
+    return wh.read("fact_orders")
+
+
+CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "email", "state", "signup_date", "has_valid_email"]
+FACT_ATTRIBUTES = ["customer_id", "product_id", "date_key", "quantity", "unit_price_at_order", "line_total", "quantity_was_imputed"]
+
+
+def customer_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse customer and attribute, what the upsert will change."""
+    rep = change_report(_dim_customers(spark, folder), read_warehouse(spark, folder, "wh_dim_customers"), "customer_id", CUSTOMER_ATTRIBUTES)
+    stacked = ", ".join(
+        f"'{a}', CAST(_t_{a} AS STRING), CAST(_s_{a} AS STRING), _d_{a}" for a in CUSTOMER_ATTRIBUTES
+    )
+    return (
+        rep.where(F.col("status") == "changed")
+        .selectExpr("customer_id", f"stack({len(CUSTOMER_ATTRIBUTES)}, {stacked}) AS (attribute, old_value, new_value, differs)")
+        .where("differs")
+        .drop("differs")
+    )
+
+
+def fact_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order classified as new, changed, unchanged or target_only."""
+    rep = change_report(_fact(spark, folder), read_warehouse(spark, folder, "wh_fact_orders"), "order_id", FACT_ATTRIBUTES)
+    return rep.select(
+        "order_id", "status", "changed_columns", F.coalesce(F.col("_d_date_key") & (F.col("status") == "changed"), F.lit(False)).alias("date_moved")
+    )
+
+
+def load_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month after the merge: inserted, updated, changed and untouched orders."""
+    rep = change_report(_fact(spark, folder), read_warehouse(spark, folder, "wh_fact_orders"), "order_id", FACT_ATTRIBUTES)
+    month = (F.when(F.col("status") == "target_only", F.col("_t_date_key")).otherwise(F.col("_s_date_key")) / 100).cast("int")
+    s = F.col("status")
+    return (
+        rep.groupBy(month.alias("order_month"))
+        .agg(
+            F.count_if(s == "new").alias("inserted"),
+            F.count_if(s.isin("changed", "unchanged")).alias("updated"),
+            F.count_if(s == "changed").alias("changed"),
+            F.count_if(s == "target_only").alias("untouched"),
+        )
+    )
+
+
+# ---- profiling -------------------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
+    return [(t, read_table_all(spark, folder, t)) for t in RAW_COLUMNS]
+
+
+def raw_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, exact repeats and keys of each raw table as it lands."""
+    return profiling.intake_summary(_raw_tables(spark, folder))
+
+
+def quality_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Defects per landed orders file."""
+    return profiling.file_quality(
+        _raw(spark, folder, "raw_orders"), _raw(spark, folder, "raw_customers"), _raw(spark, folder, "raw_products")
+    )
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct values, lengths and blanks of every raw column."""
+    return profiling.column_profile(_raw_tables(spark, folder))
+
+
+def varchar_length_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Star text values longer than the warehouse column limits."""
+    return profiling.varchar_lengths(star_from(spark, folder).tables())
+
+
+def dedup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw keys whose copies disagree, with the number of versions."""
+    return profiling.dedup_conflicts([(t, read_table_all(spark, folder, t), RAW_KEYS[t]) for t in RAW_COLUMNS])
+
+
+def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories differing only in case or surrounding white space."""
+    return profiling.category_spelling_variants(_dim_products(spark, folder))
+
+
+def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows without a customer or product row, written to a quarantine table."""
+    quarantine = f"{run_folder(spark, 'orphans')}/quarantine/orphan_orders"
+    profiling.orphan_orders(_fact(spark, folder), _dim_customers(spark, folder), _dim_products(spark, folder)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late orders land after their order date, per landing month."""
+    return profiling.late_arrivals(_raw(spark, folder, "raw_orders"))
+
+
+def late_customer_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that landed before their customer's first record."""
+    return profiling.late_customer_arrivals(_fact(spark, folder), _raw(spark, folder, "raw_orders"), _raw(spark, folder, "raw_customers"))
+
+
+SNAPSHOT_CUTOFF = datetime(2024, 10, 1, 0, 0, 0)
+
+
+def customer_snapshot_as_of(spark: SparkSession, folder: str, cutoff: datetime = SNAPSHOT_CUTOFF) -> DataFrame:
+    """The customer dimension as files landed before the cut-off would have built it."""
+    raw = _raw(spark, folder, "raw_customers")
+    landed = raw.where(F.col("landed_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return cleaning.clean_customers(landed)
+
+
+def star_tables_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the warehouse namespace and the four typed star tables (twice: idempotent)."""
+    root = run_folder(spark, "star-tables")
+    wh = Warehouse(spark, "martkit_star_" + root.rsplit("-", 1)[-1], root)
+    wh.create_tables()
+    wh.create_tables()
+    return wh.declared_columns()
+
+
+# ---- approximate summaries and synthetic data ------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per order month, from HLL sketches."""
+    return approx.distinct_customers_by_month(_fact(spark, folder))
+
+
+def approx_line_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and upper percentiles of line totals per category, from KLL sketches."""
+    return approx.line_total_quantiles(_fact(spark, folder), _dim_products(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least 0.5% of the order rows."""
+    return approx.frequent_items(_fact(spark, folder), "product_id", 0.005)
+
+
+GENERATOR_SEED = 42
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic raw customers, as many as the landed table has distinct customers."""
+    n = _raw(spark, folder, "raw_customers").select("customer_id").distinct().count()
+    return generate.generate_customers(spark, n, GENERATOR_SEED)
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic raw products, as many as the landed table has distinct products."""
+    n = _raw(spark, folder, "raw_products").select("product_id").distinct().count()
+    return generate.generate_products(spark, n, GENERATOR_SEED)
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic raw orders over synthetic customers and products, at the landed scale."""
+    customers = generate_customers(spark, folder)
+    products = generate_products(spark, folder)
+    n = _raw(spark, folder, "raw_orders").select("order_id").distinct().count()
+    return generate.generate_orders(spark, customers, products, n, GENERATOR_SEED)
+
+
+def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned orders made dirty again: 1% NULL quantities, mixed date layouts, 1% repeats."""
+    clean = cleaning.clean_orders(_raw(spark, folder, "raw_orders")).drop("line_total", "quantity_was_imputed")
+    return generate.inject_defects(clean, {"quantity": 0.01}, ["order_date"], 0.01, GENERATOR_SEED)

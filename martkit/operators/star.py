@@ -52,17 +52,24 @@ class Star:
     dim_products: DataFrame
     dim_date: DataFrame
     fact_orders: DataFrame
+    orders: DataFrame | None = None  # the cleaned orders that dim_date and fact_orders share
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAR_TABLES}
 
+    def _cached(self) -> list[DataFrame]:
+        shared = [self.orders] if self.orders is not None else [self.dim_date, self.fact_orders]
+        return [self.dim_customers, self.dim_products, *shared]
+
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Star:
-        for df in self.tables().values():
+        """Cache the star so that checks, counts and writes share one computation. The cleaned
+        orders are cached once for both the date dimension and the facts."""
+        for df in self._cached():
             df.persist(level)
         return self
 
     def unpersist(self) -> None:
-        for df in self.tables().values():
+        for df in self._cached():
             df.unpersist()
 
 
@@ -73,11 +80,12 @@ def build_star(
     layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS,
 ) -> Star:
     """The four star tables from the three raw tables. The cleaned orders feed both the
-    date dimension and the facts; callers that act on both should persist them."""
+    date dimension and the facts; ``Star.persist`` caches them once for both."""
     orders = clean_orders(raw_orders, layouts)
     return Star(
         dim_customers=clean_customers(raw_customers, layouts),
         dim_products=clean_products(raw_products),
         dim_date=build_dim_date(orders),
         fact_orders=build_fact_orders(orders),
+        orders=orders,
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.contracts import STAR, STAR_BY_NAME, TableContract
-from martkit.operators.merge import ACTION, MergeKeyError, action_counts, insert_new, source_key_stats, upsert
+from martkit.operators.merge import ACTION, MergeKeyError, action_counts, insert_new, upsert
 from martkit.operators.star import STAR_TABLES
 from martkit.sources.staging import typed_select
 
@@ -45,7 +45,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_namespace'")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{self.name(table)}")
 
     def create_tables(self, contracts: Sequence[TableContract] = STAR) -> None:
         """Declare the typed star tables if absent; existing tables keep their rows."""
@@ -122,23 +122,29 @@ def merge_into(warehouse: Warehouse, table: str, source: DataFrame, load_ts: dat
 
 def validate_sources(star: dict[str, DataFrame]) -> DataFrame:
     """One job over the four sources: NULL keys, repeated keys, and text values longer than
-    the warehouse limits. (table, problem, count) rows; all counts must be 0."""
+    the warehouse limits. (table, problem, n) rows; every n must be 0. Each table is grouped
+    once by its key, and the length checks ride along in the same aggregate."""
     parts = []
     for name in LOAD_ORDER:
         contract = STAR_BY_NAME[name]
-        df = star[name]
-        stats = source_key_stats(df, contract.key)
-        parts.append(stats.select(F.lit(name).alias("table"), F.lit("null key").alias("problem"), F.col("null_keys").alias("n")))
-        parts.append(stats.select(F.lit(name), F.lit("repeated key"), F.col("repeated_keys")))
+        df, key = star[name], contract.key
         limited = [(c.name, c.max_chars) for c in contract.columns if c.max_chars and c.name in df.columns]
-        if limited:
-            over = df.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in limited])
-            for c, n in limited:
-                parts.append(over.select(F.lit(name), F.lit(f"{c} longer than {n}"), F.col(c)))
+        per_key = df.groupBy(key).agg(
+            F.count("*").alias("_n"), *[F.count_if(F.char_length(c) > n).alias(f"_len{i}") for i, (c, n) in enumerate(limited)]
+        )
+        totals = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_null"),
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n") - 1)), F.lit(0)).alias("_rep"),
+            *[F.coalesce(F.sum(f"_len{i}"), F.lit(0)).alias(f"_len{i}") for i in range(len(limited))],
+        )
+        checks = [("null key", "_null"), ("repeated key", "_rep")]
+        checks += [(f"{c} longer than {n}", f"_len{i}") for i, (c, n) in enumerate(limited)]
+        stack = ", ".join(f"'{label}', CAST(`{c}` AS BIGINT)" for label, c in checks)
+        parts.append(totals.selectExpr(f"'{name}' AS table", f"stack({len(checks)}, {stack}) AS (problem, n)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)
-    return out.select("table", "problem", F.col("n").cast("bigint").alias("n"))
+    return out
 
 
 def stage_star(star: dict[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -165,15 +171,21 @@ def load_star(
     a warehouse limit, fail the load before any table changes. ``tables`` lets a caller run
     only a prefix of the load order (a stopped load)."""
     staged = stage_star(star, warehouse)
-    problems = [r for r in validate_sources(staged).collect() if r["n"]]
-    if problems:
-        detail = "; ".join(f"{r['table']}: {r['n']} rows with {r['problem']}" for r in problems)
-        raise MergeKeyError(f"load refused before any change: {detail}")
-    results = []
-    for name in tables:
-        inserted, updated = merge_into(warehouse, name, staged[name], load_ts)
-        results.append((warehouse.name(name), inserted, updated))
-    return results
+    for df in staged.values():
+        df.persist()
+    try:
+        problems = [r for r in validate_sources(staged).collect() if r["n"]]
+        if problems:
+            detail = "; ".join(f"{r['table']}: {r['n']} rows with {r['problem']}" for r in problems)
+            raise MergeKeyError(f"load refused before any change: {detail}")
+        results = []
+        for name in tables:
+            inserted, updated = merge_into(warehouse, name, staged[name], load_ts)
+            results.append((warehouse.name(name), inserted, updated))
+        return results
+    finally:
+        for df in staged.values():
+            df.unpersist()
 
 
 def load_report(spark: SparkSession, results: list[tuple[str, int, int]]) -> DataFrame:
