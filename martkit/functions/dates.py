@@ -8,6 +8,7 @@ surrounding space, no time part and a real calendar day; ``try_to_date`` is that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,10 +22,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def layout_guard(layout: str) -> str | None:
+    """A regular expression every text that ``layout`` parses must match: each run of a
+    numeric field letter becomes that many digits, other characters stand for themselves.
+    None when the layout has other field letters (month names, eras, ...)."""
+    out, i = [], 0
+    while i < len(layout):
+        ch = layout[i]
+        j = i
+        while j < len(layout) and layout[j] == ch:
+            j += 1
+        if ch.isalpha():
+            if ch not in "yMdHms" or (ch != "y" and j - i > 2):
+                return None
+            out.append(f"[0-9]{{{j - i}}}")
+        else:
+            out.append(re.escape(ch) * (j - i))
+        i = j
+    return "^" + "".join(out) + "$"
+
+
 def parse_mixed_date(c: Column | str, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS) -> Column:
-    """The first layout that parses the whole text, else NULL. Never raises."""
+    """The first layout that parses the whole text, else NULL. Never raises.
+
+    Each layout is tried only on texts of its shape (digits and separators in place), so a
+    text reaches at most the parsers it could satisfy; a failed parse is far costlier than a
+    pattern test. The result is the same as trying every layout in order."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, layout) for layout in layouts])
+    attempts = []
+    for layout in layouts:
+        parsed = F.try_to_date(c, layout)
+        guard = layout_guard(layout)
+        attempts.append(F.when(c.rlike(guard), parsed) if guard else parsed)
+    return F.coalesce(*attempts)
 
 
 def date_key(d: Column | str) -> Column:

@@ -296,9 +296,12 @@ def _warehouse(spark: SparkSession, folder: str, job: str) -> tuple[Warehouse, s
 
 def _merge_job(spark: SparkSession, folder: str, table: str, source: DataFrame) -> DataFrame:
     wh, _ = _warehouse(spark, folder, f"merge-{table}")
-    check_source_keys(source, FACT_KEYS[table], table)
-    typed = stage_one(wh, table, source)
-    merge_into(wh, table, typed, DEFAULT_LOAD_TIME)
+    typed = stage_one(wh, table, source).persist()
+    try:
+        check_source_keys(typed, FACT_KEYS[table], table)
+        merge_into(wh, table, typed, DEFAULT_LOAD_TIME)
+    finally:
+        typed.unpersist()
     return wh.read(table)
 
 

@@ -11,14 +11,14 @@ Malformed numbers fail the job instead of being mistaken for missing values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import DEFAULT_DATE_LAYOUTS, parse_mixed_date
 from martkit.functions.money import strict_cast
-from martkit.operators.dedup import keep_first_per_key, survivor_rank
+from martkit.operators.dedup import keep_first_per_key, survivor_order, survivor_terms
 
 LANDING = ("landed_at", "source_file")
 
@@ -27,9 +27,9 @@ def _business(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in LANDING]
 
 
-def dedup_latest(df: DataFrame, key: str, preferred: Sequence[Column] = ()) -> DataFrame:
+def dedup_latest(df: DataFrame, key: str) -> DataFrame:
     """One row per key by the landing-order survivor rule."""
-    return keep_first_per_key(df, key, survivor_rank(df, key, preferred))
+    return keep_first_per_key(df, key, survivor_order(df, key))
 
 
 def clean_customers(raw: DataFrame, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS) -> DataFrame:
@@ -68,17 +68,18 @@ ORDER_COLUMNS = [
 ]
 
 
-def constant_fill(value: int = 1) -> Callable[[DataFrame], Column]:
-    """Quantity fill used for missing quantities: a constant (1 by default)."""
-    return lambda _df: F.lit(value)
-
-
 def dedup_orders(raw: DataFrame, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS) -> DataFrame:
     """One raw row per order_id, with ``parsed_date`` added: copies whose date parses win,
     then the latest landing, the smallest source file and the other columns in order."""
     with_date = raw.withColumn("parsed_date", parse_mixed_date("order_date", layouts))
-    rank = survivor_rank(with_date.drop("parsed_date"), "order_id", preferred=[F.col("parsed_date").isNull()])
-    return keep_first_per_key(with_date, "order_id", rank)
+    order = survivor_order(with_date.drop("parsed_date"), "order_id", preferred=[F.col("parsed_date").isNull().asc()])
+    return keep_first_per_key(with_date, "order_id", order)
+
+
+def order_terms(with_date: DataFrame):
+    """The order survivor ranking as aggregate terms: a copy whose date parses first, then
+    the landing-order ranking."""
+    return survivor_terms(with_date.drop("parsed_date"), "order_id", preferred=[("__no_date", F.col("parsed_date").isNull())])
 
 
 def type_orders(survivors: DataFrame, fill: Column | None = None) -> DataFrame:
@@ -113,14 +114,10 @@ def dropped_orders(raw: DataFrame, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS
     """(order_id, raw_order_date, copies): orders that cleaning drops because no copy has a
     parseable date. ``raw_order_date`` is the surviving copy's text; ``copies`` counts raw rows."""
     with_date = raw.withColumn("parsed_date", parse_mixed_date("order_date", layouts))
-    rank = survivor_rank(with_date.drop("parsed_date"), "order_id", preferred=[F.col("parsed_date").isNull()])
-    ranked = F.struct(
-        F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)]).alias("rank"),
-        F.struct(F.col("parsed_date"), F.col("order_date")).alias("row"),
-    )
+    ranked = F.struct(*[col.alias(name) for name, col in order_terms(with_date)])
     per_order = with_date.groupBy("order_id").agg(F.min(ranked).alias("kept"), F.count("*").alias("copies"))
-    return per_order.where(F.col("kept.row.parsed_date").isNull()).select(
-        "order_id", F.col("kept.row.order_date").alias("raw_order_date"), F.col("copies").cast("bigint")
+    return per_order.where(F.col("kept.__no_date")).select(
+        "order_id", F.col("kept.order_date").alias("raw_order_date"), F.col("copies").cast("bigint")
     )
 
 

@@ -62,28 +62,27 @@ class SuiteThresholds:
     line_total_range: tuple[float, float] = (0, 100000)
 
 
-def quality_suite(
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
-    fact_orders: DataFrame,
-    thresholds: SuiteThresholds = SuiteThresholds(),
+SUITE_RULES = (
+    (1, "dim_customers_no_duplicates"),
+    (2, "dim_products_no_duplicates"),
+    (3, "fact_orders_no_duplicates"),
+    (4, "fact_orders_quantity_nulls"),
+    (5, "fact_orders_date_key_nulls"),
+    (6, "fact_orders_to_dim_customers_referential_integrity"),
+    (7, "fact_orders_to_dim_products_referential_integrity"),
+    (8, "fact_orders_quantity_range"),
+    (9, "fact_orders_line_total_range"),
+)
+REPORT_SCHEMA = "position int, check_name string, passed boolean, observed double, row_count bigint"
+
+
+def suite_measures(
+    dim_customers: DataFrame, dim_products: DataFrame, fact_orders: DataFrame, thresholds: SuiteThresholds
 ) -> DataFrame:
-    """The nine rules in order: (position, check_name, passed, observed, row_count).
-
-    1-3 key uniqueness (observed = rows - distinct keys), 4-5 NULL fraction of quantity and
-    date_key (0 for an empty table), 6-7 orphan facts against customers and products,
-    8-9 quantity in [1, 100] and line_total in [0, 100000]. All rules are always evaluated."""
-    t = thresholds
-    rows = []
-
-    def add(position: int, name: str, observed, row_count, passed) -> None:
-        rows.append((position, name, observed, row_count, passed))
-
-    cust = key_profile(dim_customers, "customer_id")
-    prod = key_profile(dim_products, "product_id")
-    # One pass over the fact computes every per-row rule together with the key profile.
-    qlo, qhi = t.quantity_range
-    llo, lhi = t.line_total_range
+    """The suite's measures as five single-row aggregates stacked into one DataFrame of
+    (part, a, b, c, d, e, f): one job computes every rule, each table's pass done once."""
+    qlo, qhi = thresholds.quantity_range
+    llo, lhi = thresholds.line_total_range
     per_order = fact_orders.groupBy("order_id").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("quantity").isNull()).alias("q_null"),
@@ -91,65 +90,81 @@ def quality_suite(
         out_of_range("quantity", qlo, qhi).alias("q_out"),
         out_of_range("line_total", llo, lhi).alias("l_out"),
     )
+    zero = F.lit(0).cast("bigint")
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
     fact = per_order.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.count("*").alias("keys"),
-        F.coalesce(F.sum("q_null"), F.lit(0)).alias("q_null"),
-        F.coalesce(F.sum("d_null"), F.lit(0)).alias("d_null"),
-        F.coalesce(F.sum("q_out"), F.lit(0)).alias("q_out"),
-        F.coalesce(F.sum("l_out"), F.lit(0)).alias("l_out"),
+        F.lit("fact").alias("part"),
+        total("n").alias("a"),
+        F.count("*").cast("bigint").alias("b"),
+        total("q_null").alias("c"),
+        total("d_null").alias("d"),
+        total("q_out").alias("e"),
+        total("l_out").alias("f"),
     )
-    ri_c = orphan_profile(fact_orders, "customer_id", dim_customers, "customer_id")
-    ri_p = orphan_profile(fact_orders, "product_id", dim_products, "product_id")
 
-    def frac(c: str):
-        return F.coalesce(F.try_divide(F.col(c).cast("double"), F.col("rows").cast("double")), F.lit(0.0))
+    def keys(name: str, df: DataFrame, key: str) -> DataFrame:
+        return key_profile(df, key).select(F.lit(name), "row_count", "distinct_keys", zero, zero, zero, zero)
 
-    parts = [
-        cust.select(
-            F.lit(1).alias("position"),
-            F.lit("dim_customers_no_duplicates").alias("check_name"),
-            (F.col("row_count") - F.col("distinct_keys")).cast("double").alias("observed"),
-            F.col("row_count"),
-        ),
-        prod.select(
-            F.lit(2),
-            F.lit("dim_products_no_duplicates"),
-            (F.col("row_count") - F.col("distinct_keys")).cast("double"),
-            F.col("row_count"),
-        ),
-        fact.select(F.lit(3), F.lit("fact_orders_no_duplicates"), (F.col("rows") - F.col("keys")).cast("double"), F.col("rows")),
-        fact.select(F.lit(4), F.lit("fact_orders_quantity_nulls"), frac("q_null"), F.col("rows")),
-        fact.select(F.lit(5), F.lit("fact_orders_date_key_nulls"), frac("d_null"), F.col("rows")),
-        ri_c.select(
-            F.lit(6),
-            F.lit("fact_orders_to_dim_customers_referential_integrity"),
-            F.col("orphan_rows").cast("double"),
-            F.col("fact_rows"),
-        ),
-        ri_p.select(
-            F.lit(7),
-            F.lit("fact_orders_to_dim_products_referential_integrity"),
-            F.col("orphan_rows").cast("double"),
-            F.col("fact_rows"),
-        ),
-        fact.select(F.lit(8), F.lit("fact_orders_quantity_range"), F.col("q_out").cast("double"), F.col("rows")),
-        fact.select(F.lit(9), F.lit("fact_orders_line_total_range"), F.col("l_out").cast("double"), F.col("rows")),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.union(p)
-    allowance = F.lit(float(t.null_allowance))
-    passed = F.when(F.col("position").isin(4, 5), F.col("observed") <= allowance).otherwise(F.col("observed") == 0)
-    return report.select(
-        F.col("position").cast("int").alias("position"),
-        F.col("check_name"),
-        passed.alias("passed"),
-        F.col("observed").cast("double").alias("observed"),
-        F.col("row_count").cast("bigint").alias("row_count"),
+    def orphans(name: str, col: str, dim: DataFrame) -> DataFrame:
+        return orphan_profile(fact_orders, col, dim, col).select(F.lit(name), "fact_rows", "orphan_rows", zero, zero, zero, zero)
+
+    return (
+        fact.union(keys("customers", dim_customers, "customer_id"))
+        .union(keys("products", dim_products, "product_id"))
+        .union(orphans("customer_links", "customer_id", dim_customers))
+        .union(orphans("product_links", "product_id", dim_products))
     )
 
 
+def suite_report_rows(measures: dict, thresholds: SuiteThresholds) -> list[tuple]:
+    """The nine report rows from the collected measures."""
+    fact, cust, prod = measures["fact"], measures["customers"], measures["products"]
+    rows_f = fact["a"]
+
+    def frac(n: int) -> float:
+        return n / rows_f if rows_f else 0.0
+
+    observed = {
+        1: (float(cust["a"] - cust["b"]), cust["a"]),
+        2: (float(prod["a"] - prod["b"]), prod["a"]),
+        3: (float(rows_f - fact["b"]), rows_f),
+        4: (frac(fact["c"]), rows_f),
+        5: (frac(fact["d"]), rows_f),
+        6: (float(measures["customer_links"]["b"]), measures["customer_links"]["a"]),
+        7: (float(measures["product_links"]["b"]), measures["product_links"]["a"]),
+        8: (float(fact["e"]), rows_f),
+        9: (float(fact["f"]), rows_f),
+    }
+    out = []
+    for position, name in SUITE_RULES:
+        value, row_count = observed[position]
+        passed = value <= thresholds.null_allowance if position in (4, 5) else value == 0
+        out.append((position, name, bool(passed), value, int(row_count)))
+    return out
+
+
+def quality_suite(
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    fact_orders: DataFrame,
+    thresholds: SuiteThresholds = SuiteThresholds(),
+) -> DataFrame:
+    """The nine rules in order: (position, check_name, passed, observed, row_count).
+
+    1-3 key uniqueness (observed = rows - distinct keys, NULL one key), 4-5 NULL fraction of
+    quantity and date_key (0 for an empty table), 6-7 orphan facts against customers and
+    products (a NULL id is an orphan), 8-9 quantity in [1, 100] and line_total in
+    [0, 100000] (NULL passes, NaN fails). All rules are always evaluated, in one Spark job;
+    the nine-row report is built from its five result rows."""
+    collected = suite_measures(dim_customers, dim_products, fact_orders, thresholds).collect()
+    measures = {r["part"]: r.asDict() for r in collected}
+    rows = suite_report_rows(measures, thresholds)
+    return fact_orders.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def raise_on_failure(report_rows: Sequence) -> None:
     """Raise ``DataQualityError`` naming the first failing rule in position order."""
     for r in sorted(report_rows, key=lambda r: r["position"]):

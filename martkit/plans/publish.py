@@ -18,9 +18,6 @@ from martkit.operators.star import STAR_TABLES, Star
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = "position int, check_name string, passed boolean, observed double, row_count bigint"
-
-
 class GateRefused(DataQualityError):
     """The gate refused to publish; ``report`` holds the nine-rule report."""
 
@@ -35,10 +32,6 @@ class PublishResult:
     locations: dict[str, str]
 
 
-def evaluate(star: Star, thresholds: SuiteThresholds = SuiteThresholds()) -> list:
-    return quality_suite(star.dim_customers, star.dim_products, star.fact_orders, thresholds).collect()
-
-
 def gated_publish(
     spark: SparkSession,
     star: Star,
@@ -51,8 +44,8 @@ def gated_publish(
     Raises ``GateRefused`` (carrying the report) naming the first failing rule otherwise."""
     star.persist()
     try:
-        rows = evaluate(star, thresholds)
-        report = spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA).orderBy("position")
+        report = quality_suite(star.dim_customers, star.dim_products, star.fact_orders, thresholds)
+        rows = report.collect()
         try:
             raise_on_failure(rows)
         except DataQualityError as e:

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.contracts import DIM_CUSTOMERS, FACT_ORDERS
 from martkit.functions.dates import parse_mixed_date
 from martkit.functions.money import cents
-from martkit.operators.cleaning import type_orders
-from martkit.operators.dedup import survivor_rank
+from martkit.operators.cleaning import order_terms, type_orders
+from martkit.operators.dedup import keep_min_per_key, survivor_terms
 from martkit.operators.merge import ACTION, upsert
 from martkit.operators.star import build_fact_orders
 from martkit.plans.warehouse import Warehouse
@@ -27,33 +27,15 @@ FACT_COLUMNS = [c for c in FACT_ORDERS.data_columns]
 CUSTOMER_COLUMNS = [c for c in DIM_CUSTOMERS.data_columns]
 
 
-def survivors(stream: DataFrame, key: str, preferred=()) -> DataFrame:
+def survivors(stream: DataFrame, key: str) -> DataFrame:
     """Streaming survivor per key: emits a key's current best row whenever it changes."""
-    rank = survivor_rank(stream, key, preferred)
-    others = [c for c in stream.columns if c != key]
-    best = F.min(
-        F.struct(
-            F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)]).alias("rank"),
-            F.struct(*[F.col(c) for c in others]).alias("row"),
-        )
-    )
-    return stream.groupBy(key).agg(best.alias("_kept")).select(key, *[F.col(f"_kept.row.{c}").alias(c) for c in others])
+    return keep_min_per_key(stream, key, survivor_terms(stream, key))
 
 
 def order_survivors(raw_orders: DataFrame) -> DataFrame:
     """Streaming survivor per order_id, copies with a parseable date first, with ``parsed_date``."""
     with_date = raw_orders.withColumn("parsed_date", parse_mixed_date("order_date"))
-    rank = survivor_rank(with_date.drop("parsed_date"), "order_id", preferred=[F.col("parsed_date").isNull()])
-    others = [c for c in with_date.columns if c != "order_id"]
-    best = F.min(
-        F.struct(
-            F.struct(*[r.alias(f"r{i}") for i, r in enumerate(rank)]).alias("rank"),
-            F.struct(*[F.col(c) for c in others]).alias("row"),
-        )
-    )
-    return with_date.groupBy("order_id").agg(best.alias("_kept")).select(
-        "order_id", *[F.col(f"_kept.row.{c}").alias(c) for c in others]
-    )
+    return keep_min_per_key(with_date, "order_id", order_terms(with_date))
 
 
 def facts_of(survivor_rows: DataFrame) -> DataFrame:
