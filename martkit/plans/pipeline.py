@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,50 +119,85 @@ def compare_versions(spark: SparkSession, before: dict[str, str], warehouse: War
     return out
 
 
+def period_starts(spark: SparkSession, raw_orders: DataFrame, period: str = "month") -> list[datetime]:
+    """First instant of every landing period ("month" or "day") holding landed orders,
+    oldest first. One row per period reaches the driver: a short list."""
+    day = F.to_date("landed_at")
+    start = F.trunc(day, "month") if period == "month" else day
+    periods = raw_orders.select(start.alias("p")).where(F.col("p").isNotNull()).distinct()
+    return [datetime(r["p"].year, r["p"].month, r["p"].day) for r in periods.orderBy("p").collect()]
+
+
 def month_starts(spark: SparkSession, raw_orders: DataFrame) -> list[datetime]:
-    """First day of every calendar month with landed orders, oldest first (a short list)."""
-    months = raw_orders.select(F.trunc(F.to_date("landed_at"), "month").alias("m")).where(F.col("m").isNotNull()).distinct()
-    return [datetime(r["m"].year, r["m"].month, 1) for r in months.orderBy("m").collect()]
+    return period_starts(spark, raw_orders, "month")
 
 
 def _next_month(d: datetime) -> datetime:
     return datetime(d.year + (d.month == 12), d.month % 12 + 1, 1)
 
 
-BACKFILL_PROGRESS = "martkit.backfill.completed_month"
+def _period_end(start: datetime, period: str) -> datetime:
+    return _next_month(start) if period == "month" else start + timedelta(days=1)
 
 
-def backfill_monthly(
-    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None
+def _period_label(start: datetime, period: str) -> str:
+    return f"{start:%Y%m}" if period == "month" else f"{start:%Y%m%d}"
+
+
+REPLAY_PROGRESS = "martkit.replay.completed_{period}"
+
+
+def replay_loads(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    warehouse: Warehouse,
+    period: str = "month",
+    stop_after: int | None = None,
 ) -> list[str]:
-    """Replay one warehouse load per landing month of the orders, oldest first: the star of
-    every raw row landed before the next month's first day, loaded at that day's midnight.
-
-    After the first month, a month's load carries only the keys with a row landed since the
-    previous load. Every other key has the same survivor as before, and that row is already in
-    the warehouse, so merging it again would change nothing; the tables come out identical to
-    loading the whole star each month while each month reads and shuffles only its own keys.
-
-    Progress is recorded on the fact table after all four tables of a month are committed, so
-    a rerun resumes at the first month not completed. Returns the months loaded by this call.
-    ``stop_after`` stops after that many months (as a stopped run would)."""
-    done = warehouse.get_property("fact_orders", BACKFILL_PROGRESS)
-    previous_cutoff = _next_month(datetime.strptime(done, "%Y%m")) if done else None
+    """Replay one warehouse load per landing period of the orders ("month" or "day"), oldest
+    first: the star of every raw row landed before the period's end, loaded at that end.
+
+    After the first period, a load carries only the keys with a row landed since the
+    previous load. Every other key has the same survivor as before, and that row is already
+    in the warehouse, so merging it again would change nothing; the tables come out identical
+    to loading the whole star each period while each load reads and shuffles only its keys.
+
+    Progress is recorded on the fact table after all four tables of a period are committed,
+    so a rerun resumes at the first period not completed. Returns the periods loaded by this
+    call. ``stop_after`` stops after that many periods (as a stopped run would)."""
+    progress = REPLAY_PROGRESS.format(period=period)
+    done = warehouse.get_property("fact_orders", progress)
+    previous_cutoff = None
     loaded = []
-    for start in month_starts(spark, raw["raw_orders"]):
-        month = f"{start:%Y%m}"
-        if done is not None and month <= done:
+    for start in period_starts(spark, raw["raw_orders"], period):
+        label = _period_label(start, period)
+        cutoff = _period_end(start, period)
+        if done is not None and label <= done:
+            previous_cutoff = cutoff
             continue
         if stop_after is not None and len(loaded) >= stop_after:
             break
-        cutoff = _next_month(start)
         load_star(warehouse, star_of(landed_between(raw, previous_cutoff, cutoff)).tables(), cutoff)
-        warehouse.set_property("fact_orders", BACKFILL_PROGRESS, month)
-        loaded.append(month)
+        warehouse.set_property("fact_orders", progress, label)
+        loaded.append(label)
         previous_cutoff = cutoff
     return loaded
 
 
+def backfill_monthly(
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None
+) -> list[str]:
+    """One warehouse load per landing month, as a scheduled monthly load would have run."""
+    return replay_loads(spark, raw, warehouse, "month", stop_after)
+
+
+def incremental_daily(
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None
+) -> list[str]:
+    """One warehouse load per landing day, as incremental loading would run."""
+    return replay_loads(spark, raw, warehouse, "day", stop_after)
+
+
 def landed_between(raw: dict[str, DataFrame], since: datetime | None, cutoff: datetime) -> dict[str, DataFrame]:
     """Every raw row landed before ``cutoff`` whose key has a row landed at or after ``since``
     (all rows before ``cutoff`` when ``since`` is None)."""

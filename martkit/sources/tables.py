@@ -16,12 +16,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# A scan this narrow reads at most this many file splits (each at most
+# spark.sql.files.maxPartitionBytes), so spreading it shuffles a bounded, small amount.
+SMALL_SCAN_PARTITIONS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than the cluster has
-    (a table in one or two large row groups). Large inputs are already split into more
-    partitions than cores and pass through untouched, so this never adds a shuffle at scale."""
+    """Spread a small scan over the cluster's cores when it yields only a few partitions (a
+    table in one or two large row groups cannot be split further). Scans of 16 splits or more
+    pass through untouched, so a large table never pays an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    parts = df.rdd.getNumPartitions()
+    return df.repartition(cores) if parts < min(cores, SMALL_SCAN_PARTITIONS) else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

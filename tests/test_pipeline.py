@@ -119,3 +119,22 @@ def test_backfill_loads_month_by_month_and_resumes(spark, scratch):
     got = {r["order_id"]: (r["quantity"], r["loaded_at"]) for r in wh.read("fact_orders").collect()}
     assert got == {"O1": (4, dt.datetime(2024, 2, 1)), "O2": (3, dt.datetime(2024, 4, 1))}
     assert pipeline.backfill_monthly(spark, raw, wh) == []
+
+
+def test_daily_replay_loads_each_landing_day(spark, scratch):
+    import datetime as dt
+
+    from tests.fixtures import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA
+
+    d1, d2 = dt.datetime(2024, 1, 10, 9), dt.datetime(2024, 1, 11, 9)
+    customers = spark.createDataFrame([("C1", "A", "B", None, "CA", "2023-01-01", d1, "c1")], RAW_CUSTOMERS_SCHEMA)
+    products = spark.createDataFrame([("P1", "Lamp", "Home", "10.00", d1, "p1")], RAW_PRODUCTS_SCHEMA)
+    orders = spark.createDataFrame(
+        [("O1", "C1", "P1", "1", "2024-01-09", "10.00", d1, "o1"), ("O2", "C1", "P1", "2", "2024-01-10", "10.00", d2, "o2")],
+        RAW_ORDERS_SCHEMA,
+    )
+    raw = {"raw_customers": customers, "raw_products": products, "raw_orders": orders}
+    wh = warehouse(spark, scratch, "daily")
+    assert pipeline.incremental_daily(spark, raw, wh) == ["20240110", "20240111"]
+    got = {r["order_id"]: r["loaded_at"] for r in wh.read("fact_orders").collect()}
+    assert got == {"O1": dt.datetime(2024, 1, 11), "O2": dt.datetime(2024, 1, 12)}
