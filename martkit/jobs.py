@@ -95,8 +95,11 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders the cleaning drops because no copy carries a parseable date."""
-    return cleaning.dropped_orders(_raw(spark, folder, "raw_orders"))
+    """Orders the cleaning drops because no copy carries a parseable date, kept in a review
+    table so they can be corrected and re-sent."""
+    review = f"{run_folder(spark, 'dropped-orders')}/review/dropped_orders"
+    cleaning.dropped_orders(_raw(spark, folder, "raw_orders")).write.parquet(review)
+    return spark.read.parquet(review)
 
 
 def modal_quantity_imputation(spark: SparkSession, folder: str) -> DataFrame:

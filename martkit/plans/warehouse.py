@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.contracts import STAR, STAR_BY_NAME, TableContract
-from martkit.operators.merge import ACTION, MergeKeyError, action_counts, insert_new, upsert
+from martkit.operators.merge import ACTION, MergeKeyError, action_counts, align_to, insert_new, upsert
 from martkit.operators.star import STAR_TABLES
 from martkit.sources.staging import typed_select
 
@@ -97,6 +97,16 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{location}'")
         return location
 
+    def owns(self, table: str) -> bool:
+        """True when the table's files live under this warehouse's root (written by it)."""
+        location = self.location(table)
+        return location.replace("file:", "").startswith(self.root.replace("file:", ""))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to the table's current files; existing rows are not rewritten."""
+        df.select(*self.read(table).columns).write.mode("append").parquet(self.location(table))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
     def set_property(self, table: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
@@ -110,11 +120,17 @@ def merge_into(warehouse: Warehouse, table: str, source: DataFrame, load_ts: dat
     updated), counted while the merged table is written."""
     contract = STAR_BY_NAME[table]
     target = warehouse.read(table)
+    obs = Observation(f"merge_{table}_{uuid.uuid4().hex[:8]}")
+    if table == "dim_date" and warehouse.owns(table):
+        # Insert-only: append the new dates to the table's own files; nothing is rewritten.
+        new = align_to(source, target, target.columns).join(target.select(contract.key), contract.key, "left_anti")
+        warehouse.append(table, new.observe(obs, F.count("*").alias("inserted")))
+        return int(obs.get["inserted"]), 0
     if table == "dim_date":
+        # The table sits on files this warehouse does not own: write a new version instead.
         merged = insert_new(target, source, contract.key)
     else:
         merged = upsert(target, source, contract.key, contract.attributes, load_ts, contract.audit_column)
-    obs = Observation(f"merge_{table}_{uuid.uuid4().hex[:8]}")
     warehouse.commit(table, merged.observe(obs, *action_counts()).drop(ACTION))
     m = obs.get
     return int(m["inserted"]), int(m["updated"])

@@ -1,4 +1,4 @@
-from pyspark.sql import Window
+
 from pyspark.sql import functions as F
 
 from martkit.operators import approx

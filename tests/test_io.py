@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from martkit.contracts import FACT_ORDERS
 from martkit.plans.pipeline import csv_round_trip

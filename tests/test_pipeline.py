@@ -138,3 +138,15 @@ def test_daily_replay_loads_each_landing_day(spark, scratch):
     assert pipeline.incremental_daily(spark, raw, wh) == ["20240110", "20240111"]
     got = {r["order_id"]: r["loaded_at"] for r in wh.read("fact_orders").collect()}
     assert got == {"O1": dt.datetime(2024, 1, 11), "O2": dt.datetime(2024, 1, 12)}
+
+
+def test_owned_date_table_grows_by_append_only(spark, scratch):
+    wh = warehouse(spark, scratch, "append")
+    star = build_star(*example_raw(spark)).tables()
+    load_star(wh, star, "2025-12-01 00:00:00")
+    location = wh.location("dim_date")
+    assert wh.owns("dim_date")
+    again = load_star(wh, star, "2025-12-02 00:00:00")
+    assert again[2] == ("wh_dim_date", 0, 0)
+    assert wh.location("dim_date") == location
+    assert wh.read("dim_date").count() == 2
