@@ -110,9 +110,12 @@ def modal_quantity_imputation(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------------
 
 
+# Reports over the star built from raw tables pass no date dimension: it holds exactly the
+# facts' dates, so the reports compute date attributes from the key instead of joining.
+
+
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    s = star_from(spark, folder)
-    return reports.monthly_revenue_by_category(s.fact_orders, s.dim_date, s.dim_products)
+    return reports.monthly_revenue_by_category(_fact(spark, folder), None, _dim_products(spark, folder))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +139,7 @@ def category_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    s = star_from(spark, folder)
-    return reports.revenue_by_weekday(s.fact_orders, s.dim_date)
+    return reports.revenue_by_weekday(_fact(spark, folder), None)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +159,7 @@ def price_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    s = star_from(spark, folder)
-    return reports.revenue_reconciliation(s.fact_orders, s.dim_date, s.dim_products, s.dim_customers)
+    return reports.revenue_reconciliation(_fact(spark, folder), None, _dim_products(spark, folder), _dim_customers(spark, folder))
 
 
 def warehouse_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:

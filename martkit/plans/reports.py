@@ -41,11 +41,29 @@ def _dates(dim_date: DataFrame, *cols: str) -> DataFrame:
     return F.broadcast(dim_date.select("date_key", *cols))
 
 
-def monthly_revenue_by_category(fact: DataFrame, dim_date: DataFrame, dim_products: DataFrame) -> DataFrame:
+def _with_dates(pre: DataFrame, dim_date: DataFrame | None, *cols: str) -> DataFrame:
+    """Date attributes for a pre-aggregate keyed by date_key: joined from ``dim_date``, or,
+    when None, computed from the key itself. None means the date dimension is the one built
+    from these facts (one row per fact date), so the join would keep every row; computing the
+    attributes spares a second pass over the facts."""
+    if dim_date is not None:
+        return pre.join(_dates(dim_date, *cols), "date_key")
+    d = date_from_key("date_key")
+    attrs = {
+        "date": d,
+        "year": F.year(d),
+        "month": F.month(d),
+        "quarter": F.quarter(d),
+        "day_of_week": F.date_format(d, "EEEE"),
+    }
+    return pre.where(F.col("date_key").isNotNull()).withColumns({c: attrs[c] for c in cols})
+
+
+def monthly_revenue_by_category(fact: DataFrame, dim_date: DataFrame | None, dim_products: DataFrame) -> DataFrame:
     """(year, month, category, revenue, order_count), by year, month, revenue descending
     (NULL last), then category. Facts without a date or product row are left out."""
     pre = _fact_by(fact, "date_key", "product_id")
-    joined = pre.join(_dates(dim_date, "year", "month"), "date_key").join(
+    joined = _with_dates(pre, dim_date, "year", "month").join(
         dim_products.select("product_id", "category"), "product_id"
     )
     out = joined.groupBy("year", "month", "category").agg(
@@ -141,10 +159,10 @@ def category_state_revenue(fact: DataFrame, dim_products: DataFrame, dim_custome
     )
 
 
-def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame | None) -> DataFrame:
     """(year, quarter, day_of_week, revenue, order_count, days) per weekday of each quarter."""
     pre = _fact_by(fact, "date_key")
-    joined = pre.join(_dates(dim_date, "date", "year", "quarter", "day_of_week"), "date_key")
+    joined = _with_dates(pre, dim_date, "date", "year", "quarter", "day_of_week")
     out = joined.groupBy("year", "quarter", "day_of_week").agg(
         F.sum("rev").cast("double").alias("revenue"),
         F.sum("orders").alias("order_count"),
@@ -238,17 +256,20 @@ def price_drift_report(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def revenue_reconciliation(
-    fact: DataFrame, dim_date: DataFrame, dim_products: DataFrame, dim_customers: DataFrame
+    fact: DataFrame, dim_date: DataFrame | None, dim_products: DataFrame, dim_customers: DataFrame
 ) -> DataFrame:
     """One row reconciling report revenue with the fact total: (fact_revenue,
     category_revenue, state_revenue, unmatched_product_rows, unmatched_customer_rows,
     null_total_rows). The three partial aggregates are stacked and folded in one job."""
     by_date_product = fact.groupBy("date_key", "product_id").agg(_rev().alias("rev"), F.count("*").alias("rows"))
-    date_keys = F.broadcast(dim_date.select("date_key").distinct().withColumn("date_ok", F.lit(True)))
+    if dim_date is not None:
+        date_keys = F.broadcast(dim_date.select("date_key").distinct().withColumn("date_ok", F.lit(True)))
+        with_dates = by_date_product.join(date_keys, "date_key", "left")
+    else:
+        with_dates = by_date_product.withColumn("date_ok", F.when(F.col("date_key").isNotNull(), F.lit(True)))
     product_keys = dim_products.select("product_id").distinct().withColumn("product_ok", F.lit(True))
     cat = (
-        by_date_product.join(date_keys, "date_key", "left")
-        .join(product_keys, "product_id", "left")
+        with_dates.join(product_keys, "product_id", "left")
         .select(
             F.lit("category").alias("part"),
             "rev",

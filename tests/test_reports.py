@@ -85,3 +85,18 @@ def test_null_state_is_its_own_group_and_sorted_last_on_null_revenue(spark):
     dim = spark.createDataFrame([("C1", None), ("C2", "ca")], "customer_id string, state string")
     rows = [tuple(r) for r in reports.revenue_by_state(fact, dim).collect()]
     assert rows == [("ca", 1, 3.0, 3.0), (None, 1, None, None)]
+
+
+def test_date_attributes_from_keys_equal_the_date_dimension_join(spark, sf0001):
+    from martkit import jobs
+
+    s = jobs.star_from(spark, sf0001)
+    for with_dim, without in (
+        (reports.monthly_revenue_by_category(s.fact_orders, s.dim_date, s.dim_products), reports.monthly_revenue_by_category(s.fact_orders, None, s.dim_products)),
+        (reports.revenue_by_weekday(s.fact_orders, s.dim_date), reports.revenue_by_weekday(s.fact_orders, None)),
+        (
+            reports.revenue_reconciliation(s.fact_orders, s.dim_date, s.dim_products, s.dim_customers),
+            reports.revenue_reconciliation(s.fact_orders, None, s.dim_products, s.dim_customers),
+        ),
+    ):
+        assert sorted(map(tuple, with_dim.collect())) == sorted(map(tuple, without.collect()))
