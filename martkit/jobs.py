@@ -545,3 +545,59 @@ def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned orders made dirty again: 1% NULL quantities, mixed date layouts, 1% repeats."""
     clean = cleaning.clean_orders(_raw(spark, folder, "raw_orders")).drop("line_total", "quantity_was_imputed")
     return generate.inject_defects(clean, {"quantity": 0.01}, ["order_date"], 0.01, GENERATOR_SEED)
+
+
+# ---- single cleaning and loading steps, over whole tables -------------------------------
+
+def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The surviving raw copy of every order id, before any typing."""
+    return cleaning.dedup_orders(_raw(spark, folder, "raw_orders")).drop("parsed_date")
+
+
+def flag_present(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's email and whether one is present (syntax is not judged)."""
+    return _dim_customers(spark, folder).select("customer_id", "email", "has_valid_email")
+
+
+def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's landed price text beside the number it reads as."""
+    raw = dedup_products_raw(spark, folder)
+    return raw.select("product_id", F.col("unit_price").alias("unit_price_text")).join(
+        _dim_products(spark, folder).select("product_id", "unit_price"), "product_id"
+    )
+
+
+def dedup_products_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.dedup_latest(_raw(spark, folder, "raw_products"), "product_id")
+
+
+def impute_and_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dated order's quantity after imputation, with the imputation flag."""
+    return cleaning.clean_orders(_raw(spark, folder, "raw_orders")).select("order_id", "quantity", "quantity_was_imputed")
+
+
+def derive_line_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dated order's quantity, price and their unrounded product."""
+    return cleaning.clean_orders(_raw(spark, folder, "raw_orders")).select(
+        "order_id", "quantity", "unit_price_at_order", "line_total"
+    )
+
+
+def date_key_of_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order date with its integer yyyyMMdd key."""
+    return dim_date(spark, folder).select("date", "date_key")
+
+
+def load_audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """After a warehouse load: per table, rows first loaded by this load (stamped with its load
+    time) and rows kept from earlier loads (their first-load time unchanged)."""
+    wh, root = _warehouse(spark, folder, "audit")
+    pipeline.warehouse_load(spark, wh, folder, f"{root}/processed", DEFAULT_LOAD_TIME).collect()
+    stamp = F.lit(DEFAULT_LOAD_TIME.isoformat(sep=" ")).cast("timestamp_ntz")
+    parts = [
+        wh.read(t)
+        .agg(F.count_if(F.col("loaded_at") == stamp).alias("stamped_now"), F.count_if(F.col("loaded_at") < stamp).alias("kept_earlier"))
+        .select(F.lit(wh.name(t)).alias("table_name"), "stamped_now", "kept_earlier")
+        for t in ("dim_customers", "dim_products", "fact_orders")
+    ]
+    return parts[0].union(parts[1]).union(parts[2])
