@@ -115,50 +115,62 @@ def modal_quantity_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and distinct orders per calendar month and product category."""
     return reports.monthly_revenue_by_category(_fact(spark, folder), None, _dim_products(spark, folder))
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders, revenue and revenue per buying customer for each customer state."""
     return reports.revenue_by_state(_fact(spark, folder), _dim_customers(spark, folder))
 
 
 def top_customers_by_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with the largest total spend."""
     return reports.top_customers_by_lifetime_value(_fact(spark, folder), _dim_customers(spark, folder))
 
 
 def imputed_rows_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many fact rows carry an imputed quantity, as a count and a percentage."""
     return reports.imputed_rows_summary(_fact(spark, folder))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, orders and first and last order date per customer id with orders."""
     return reports.customer_lifetime_summary(_fact(spark, folder))
 
 
 def category_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and buying customers per product category and customer state."""
     return reports.category_state_revenue(_fact(spark, folder), _dim_products(spark, folder), _dim_customers(spark, folder))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and order days per quarter and weekday name."""
     return reports.revenue_by_weekday(_fact(spark, folder), None)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest-revenue products of each category."""
     return reports.top_products_per_category(_fact(spark, folder), _dim_products(spark, folder))
 
 
 def signup_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and buying customers per signup-month cohort and order month."""
     return reports.signup_cohort_revenue(_fact(spark, folder), _dim_customers(spark, folder))
 
 
 def imputed_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of fact rows with an imputed quantity per product category."""
     return reports.imputed_share_by_category(_fact(spark, folder), _dim_products(spark, folder))
 
 
 def price_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order prices against the product's current list price, per category."""
     return reports.price_drift_report(_fact(spark, folder), _dim_products(spark, folder))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Report revenue reconciled with the fact total, with unmatched fact rows."""
     return reports.revenue_reconciliation(_fact(spark, folder), None, _dim_products(spark, folder), _dim_customers(spark, folder))
 
 
@@ -273,17 +285,17 @@ def zone_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw table written as header CSV and read back as text, with mismatch counts."""
-    raw = {t: read_table_all(spark, folder, t) for t in RAW_COLUMNS}
+    raw = {t: _table_all(spark, folder, t) for t in RAW_COLUMNS}
     return pipeline.csv_round_trip(spark, raw, run_folder(spark, "csv-round-trip"))
 
 
 def raw_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Column types Spark infers from each raw table's CSV form (a diagnostic)."""
-    raw = {t: read_table_all(spark, folder, t) for t in RAW_COLUMNS}
+    raw = {t: _table_all(spark, folder, t) for t in RAW_COLUMNS}
     return pipeline.discover_raw_schemas(spark, raw, run_folder(spark, "schema-discovery"))
 
 
-def read_table_all(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _table_all(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
@@ -430,7 +442,7 @@ def load_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
 # ---- profiling -------------------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame]]:
-    return [(t, read_table_all(spark, folder, t)) for t in RAW_COLUMNS]
+    return [(t, _table_all(spark, folder, t)) for t in RAW_COLUMNS]
 
 
 def raw_intake_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,7 +469,7 @@ def varchar_length_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw keys whose copies disagree, with the number of versions."""
-    return profiling.dedup_conflicts([(t, read_table_all(spark, folder, t), RAW_KEYS[t]) for t in RAW_COLUMNS])
+    return profiling.dedup_conflicts([(t, _table_all(spark, folder, t), RAW_KEYS[t]) for t in RAW_COLUMNS])
 
 
 def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,19 +567,19 @@ def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_present(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's email and whether one is present (syntax is not judged)."""
+    """Each customer's email and whether one is present (its syntax is not checked)."""
     return _dim_customers(spark, folder).select("customer_id", "email", "has_valid_email")
 
 
 def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's landed price text beside the number it reads as."""
-    raw = dedup_products_raw(spark, folder)
+    raw = _dedup_products_raw(spark, folder)
     return raw.select("product_id", F.col("unit_price").alias("unit_price_text")).join(
         _dim_products(spark, folder).select("product_id", "unit_price"), "product_id"
     )
 
 
-def dedup_products_raw(spark: SparkSession, folder: str) -> DataFrame:
+def _dedup_products_raw(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedup_latest(_raw(spark, folder, "raw_products"), "product_id")
 
 
