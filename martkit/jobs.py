@@ -613,3 +613,15 @@ def load_audit_timestamp(spark: SparkSession, folder: str) -> DataFrame:
         for t in ("dim_customers", "dim_products", "fact_orders")
     ]
     return parts[0].union(parts[1]).union(parts[2])
+
+
+# ---- further reports ---------------------------------------------------------------------
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each signup cohort's buyers who ordered more than once."""
+    return reports.repeat_purchase_rate(_fact(spark, folder), _dim_customers(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed price versions and price range of every product."""
+    return profiling.product_price_history(_raw(spark, folder, "raw_products"), _dim_products(spark, folder))

@@ -256,3 +256,18 @@ def late_customer_arrivals(fact: DataFrame, raw_orders: DataFrame, raw_customers
     late = joined.where(F.col("customer_landed").isNull() | (F.col("customer_landed") > F.col("order_landed")))
     wait = ((epoch_micros("customer_landed") - epoch_micros("order_landed")) / F.lit(DAY_MICROS)).cast("int")
     return late.select("order_id", "customer_id", "order_landed", "customer_landed", wait.alias("wait_days"))
+
+
+def product_price_history(raw_products: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """(product_id, copies, price_versions, lowest_price, highest_price, latest_price) per
+    landed product: how often its list price was re-sent with a new value. The latest price is
+    the one the product dimension keeps (its surviving copy)."""
+    price = F.col("unit_price").cast("double")
+    history = raw_products.groupBy("product_id").agg(
+        F.count("*").cast("bigint").alias("copies"),
+        F.count_distinct("unit_price").cast("bigint").alias("price_versions"),
+        F.min(price).alias("lowest_price"),
+        F.max(price).alias("highest_price"),
+    )
+    latest = dim_products.select(F.col("product_id").alias("_pid"), F.col("unit_price").alias("latest_price"))
+    return history.join(latest, history["product_id"].eqNullSafe(latest["_pid"]), "left").drop("_pid")

@@ -320,3 +320,20 @@ def revenue_reconciliation(
         rows_of("state").alias("unmatched_customer_rows"),
         F.coalesce(F.sum("null_totals"), F.lit(0)).cast("bigint").alias("null_total_rows"),
     )
+
+
+def repeat_purchase_rate(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """(cohort, buyers, repeat_buyers, repeat_pct) per signup-month cohort (yyyyMM of the
+    signup date, NULL a group of its own): customers with at least one order, those with two
+    or more distinct orders, and their share in percent, rounded half up to 2 places."""
+    per_customer = fact.groupBy("customer_id").agg(F.count("order_id").alias("orders"))
+    cohorts = dim_customers.select("customer_id", month_key("signup_date").alias("cohort"))
+    out = per_customer.join(cohorts, "customer_id").groupBy("cohort").agg(
+        F.count_if(F.col("orders") >= 1).alias("buyers"), F.count_if(F.col("orders") >= 2).alias("repeat_buyers")
+    )
+    return out.select(
+        F.col("cohort").cast("int"),
+        F.col("buyers").cast("bigint"),
+        F.col("repeat_buyers").cast("bigint"),
+        ratio_half_up(F.col("repeat_buyers") * 100, F.col("buyers")).alias("repeat_pct"),
+    )

@@ -118,3 +118,22 @@ SELECT
     CAST(count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL)) AS BIGINT) AS unmatched_customer_rows,
     CAST(count(*) FILTER (WHERE line_total IS NULL) AS BIGINT) AS null_total_rows
 FROM fact_orders"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {STAR_CTES},
+per_customer AS (SELECT customer_id, count(DISTINCT order_id) AS orders FROM fact_orders GROUP BY customer_id)
+SELECT CAST(year(c.signup_date) * 100 + month(c.signup_date) AS INTEGER) AS cohort,
+    CAST(count(*) FILTER (WHERE p.orders >= 1) AS BIGINT) AS buyers,
+    CAST(count(*) FILTER (WHERE p.orders >= 2) AS BIGINT) AS repeat_buyers,
+    {_half_up("100 * 100 * count(*) FILTER (WHERE p.orders >= 2)", "count(*) FILTER (WHERE p.orders >= 1)")} AS repeat_pct
+FROM per_customer p JOIN dim_customers c ON p.customer_id = c.customer_id
+GROUP BY 1"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH {STAR_CTES},
+history AS (
+    SELECT product_id, CAST(count(*) AS BIGINT) AS copies,
+        CAST(count(DISTINCT unit_price) AS BIGINT) AS price_versions,
+        min(CAST(unit_price AS DOUBLE)) AS lowest_price,
+        max(CAST(unit_price AS DOUBLE)) AS highest_price
+    FROM raw_products GROUP BY product_id)
+SELECT h.*, p.unit_price AS latest_price
+FROM history h LEFT JOIN dim_products p ON h.product_id IS NOT DISTINCT FROM p.product_id"""

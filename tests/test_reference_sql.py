@@ -31,6 +31,8 @@ CASES = [
     ("revenue_reconciliation", jobs.revenue_reconciliation, reports_sql.REVENUE_RECONCILIATION_SQL, False),
     ("warehouse_revenue_by_state", jobs.warehouse_revenue_by_state, reports_sql.WAREHOUSE_REVENUE_BY_STATE_SQL, True),
     ("warehouse_top_customers", jobs.warehouse_top_customers, reports_sql.WAREHOUSE_TOP_CUSTOMERS_SQL, True),
+    ("repeat_purchase_rate", jobs.repeat_purchase_rate, reports_sql.REPEAT_PURCHASE_RATE_SQL, False),
+    ("product_price_history", jobs.product_price_history, reports_sql.PRODUCT_PRICE_HISTORY_SQL, False),
 ]
 
 
