@@ -5,7 +5,7 @@ import pytest
 
 from martkit import jobs
 from martkit.operators import star_sql
-from martkit.plans import reports_sql
+from martkit.plans import profiling_sql, reports_sql
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -33,6 +33,19 @@ CASES = [
     ("warehouse_top_customers", jobs.warehouse_top_customers, reports_sql.WAREHOUSE_TOP_CUSTOMERS_SQL, True),
     ("repeat_purchase_rate", jobs.repeat_purchase_rate, reports_sql.REPEAT_PURCHASE_RATE_SQL, False),
     ("product_price_history", jobs.product_price_history, reports_sql.PRODUCT_PRICE_HISTORY_SQL, False),
+    ("raw_intake_summary", jobs.raw_intake_summary, profiling_sql.RAW_INTAKE_SUMMARY_SQL, False),
+    ("quality_report_by_file", jobs.quality_report_by_file, profiling_sql.QUALITY_REPORT_BY_FILE_SQL, False),
+    ("dedup_conflicts", jobs.dedup_conflicts, profiling_sql.DEDUP_CONFLICTS_SQL, False),
+    ("late_arrival_report", jobs.late_arrival_report, profiling_sql.LATE_ARRIVAL_REPORT_SQL, False),
+    ("check_unique_key", jobs.check_unique_key, profiling_sql.CHECK_UNIQUE_KEY_SQL, False),
+    ("check_value_range", jobs.check_value_range, profiling_sql.CHECK_VALUE_RANGE_SQL, False),
+    ("check_referential_integrity", jobs.check_referential_integrity, profiling_sql.CHECK_REFERENTIAL_INTEGRITY_SQL, False),
+    ("orphan_orders", jobs.orphan_orders, profiling_sql.ORPHAN_ORDERS_SQL, False),
+    ("fact_change_report", jobs.fact_change_report, profiling_sql.FACT_CHANGE_REPORT_SQL, False),
+    ("load_summary_by_month", jobs.load_summary_by_month, profiling_sql.LOAD_SUMMARY_BY_MONTH_SQL, False),
+    ("customer_change_report", jobs.customer_change_report, profiling_sql.CUSTOMER_CHANGE_REPORT_SQL, False),
+    ("customer_snapshot_as_of", jobs.customer_snapshot_as_of, profiling_sql.CUSTOMER_SNAPSHOT_AS_OF_SQL, False),
+    ("late_customer_arrivals", jobs.late_customer_arrivals, profiling_sql.LATE_CUSTOMER_ARRIVALS_SQL, False),
 ]
 
 
