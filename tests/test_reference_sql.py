@@ -5,7 +5,7 @@ import pytest
 
 from martkit import jobs
 from martkit.operators import star_sql
-from martkit.plans import profiling_sql, reports_sql
+from martkit.plans import profiling_sql, reports_sql, warehouse_sql
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -46,6 +46,16 @@ CASES = [
     ("customer_change_report", jobs.customer_change_report, profiling_sql.CUSTOMER_CHANGE_REPORT_SQL, False),
     ("customer_snapshot_as_of", jobs.customer_snapshot_as_of, profiling_sql.CUSTOMER_SNAPSHOT_AS_OF_SQL, False),
     ("late_customer_arrivals", jobs.late_customer_arrivals, profiling_sql.LATE_CUSTOMER_ARRIVALS_SQL, False),
+    ("merge_dim_customers", jobs.merge_dim_customers, warehouse_sql.MERGE_DIM_CUSTOMERS_SQL, False),
+    ("merge_dim_products", jobs.merge_dim_products, warehouse_sql.MERGE_DIM_PRODUCTS_SQL, False),
+    ("merge_dim_date", jobs.merge_dim_date, warehouse_sql.MERGE_DIM_DATE_SQL, False),
+    ("merge_fact_orders", jobs.merge_fact_orders, warehouse_sql.MERGE_FACT_ORDERS_SQL, False),
+    ("warehouse_load", jobs.warehouse_load, warehouse_sql.WAREHOUSE_LOAD_SQL, True),
+    ("warehouse_load_restart", jobs.warehouse_load_restart, warehouse_sql.WAREHOUSE_LOAD_RESTART_SQL, True),
+    ("merge_repeat_check", jobs.merge_repeat_check, warehouse_sql.MERGE_REPEAT_CHECK_SQL, True),
+    ("end_to_end_refresh", jobs.end_to_end_refresh, warehouse_sql.END_TO_END_REFRESH_SQL, True),
+    ("staged_typed_scan", jobs.staged_typed_scan, warehouse_sql.STAGED_TYPED_SCAN_SQL, False),
+    ("zone_copy", jobs.zone_copy, warehouse_sql.ZONE_COPY_SQL, False),
 ]
 
 
