@@ -163,3 +163,102 @@ SELECT f.order_id, f.customer_id, ol.order_landed, cl.customer_landed,
     (epoch_us(cl.customer_landed) - epoch_us(ol.order_landed)) // 86400000000 END AS INTEGER) AS wait_days
 FROM fact_orders f JOIN ol ON f.order_id = ol.order_id LEFT JOIN cl ON f.customer_id = cl.customer_id
 WHERE cl.customer_landed IS NULL OR cl.customer_landed > ol.order_landed"""
+
+
+def _suite(q_hi: int, l_hi: int) -> str:
+    def frac(c: str) -> str:
+        return f"CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) END"
+
+    def orph(col: str, dim: str) -> str:
+        return f"CAST(count(*) FILTER (WHERE {col} IS NULL OR {col} NOT IN (SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)) AS DOUBLE)"
+
+    return f"""WITH {STAR_CTES},
+m AS (
+  SELECT 1 AS position, 'dim_customers_no_duplicates' AS check_name,
+    CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM dim_customers)) AS DOUBLE) AS observed, count(*) AS row_count FROM dim_customers
+  UNION ALL SELECT 2, 'dim_products_no_duplicates',
+    CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_id FROM dim_products)) AS DOUBLE), count(*) FROM dim_products
+  UNION ALL SELECT 3, 'fact_orders_no_duplicates',
+    CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id FROM fact_orders)) AS DOUBLE), count(*) FROM fact_orders
+  UNION ALL SELECT 4, 'fact_orders_quantity_nulls', {frac("quantity")}, count(*) FROM fact_orders
+  UNION ALL SELECT 5, 'fact_orders_date_key_nulls', {frac("date_key")}, count(*) FROM fact_orders
+  UNION ALL SELECT 6, 'fact_orders_to_dim_customers_referential_integrity', {orph("customer_id", "dim_customers")}, count(*) FROM fact_orders
+  UNION ALL SELECT 7, 'fact_orders_to_dim_products_referential_integrity', {orph("product_id", "dim_products")}, count(*) FROM fact_orders
+  UNION ALL SELECT 8, 'fact_orders_quantity_range',
+    CAST(count(*) FILTER (WHERE quantity < 1 OR quantity > {q_hi}) AS DOUBLE), count(*) FROM fact_orders
+  UNION ALL SELECT 9, 'fact_orders_line_total_range',
+    CAST(count(*) FILTER (WHERE line_total < 0 OR line_total > {l_hi} OR isnan(line_total)) AS DOUBLE), count(*) FROM fact_orders)
+SELECT CAST(position AS INTEGER) AS position, check_name,
+  CASE WHEN position IN (4, 5) THEN observed <= 0.0 ELSE observed = 0 END AS passed,
+  observed, CAST(row_count AS BIGINT) AS row_count
+FROM m ORDER BY position"""
+
+
+QUALITY_SUITE_SQL = _suite(100, 100000)
+GATED_PUBLISH_STRICT_SQL = _suite(5, 1000)
+
+_STAR_COLUMNS = {
+    "dim_customers": ["customer_id", "first_name", "last_name", "email", "state", "signup_date", "has_valid_email"],
+    "dim_products": ["product_id", "product_name", "category", "unit_price"],
+    "dim_date": ["date_key", "date", "year", "month", "day", "quarter", "day_of_week"],
+    "fact_orders": ["order_id", "customer_id", "product_id", "date_key", "quantity", "unit_price_at_order", "line_total", "quantity_was_imputed"],
+}
+
+CHECK_NULL_FRACTION_SQL = f"""WITH {STAR_CTES},
+n AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+    f"CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t, cols in _STAR_COLUMNS.items()
+    for c in cols
+) + """)
+SELECT table_name, column_name, nulls, row_count,
+  CASE WHEN row_count = 0 THEN 0.0 ELSE CAST(nulls AS DOUBLE) / row_count END AS null_fraction,
+  (CASE WHEN row_count = 0 THEN 0.0 ELSE CAST(nulls AS DOUBLE) / row_count END) <= 0.0 AS passed
+FROM n"""
+
+_LIMITS = [
+    ("dim_customers", "customer_id", 20), ("dim_customers", "first_name", 100), ("dim_customers", "last_name", 100),
+    ("dim_customers", "email", 255), ("dim_customers", "state", 2), ("dim_products", "product_id", 20),
+    ("dim_products", "product_name", 255), ("dim_products", "category", 100), ("dim_date", "day_of_week", 10),
+    ("fact_orders", "order_id", 20), ("fact_orders", "customer_id", 20), ("fact_orders", "product_id", 20),
+]
+
+VARCHAR_LENGTH_CHECK_SQL = f"""WITH {STAR_CTES}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {n} AS limit_chars, CAST(max(length({c})) AS INTEGER) AS max_length, "
+    f"CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) AS over_limit, count(*) FILTER (WHERE length({c}) > {n}) = 0 AS passed FROM {t}"
+    for t, c, n in _LIMITS
+)
+
+ETL_RUN_SUMMARY_SQL = f"""WITH {STAR_CTES}
+SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders"""
+
+DEDUP_BY_KEY_SQL = f"""WITH {STAR_CTES}
+SELECT order_id, customer_id, product_id, quantity, order_date, unit_price_at_order, landed_at, source_file
+FROM orders_ranked WHERE rn = 1"""
+FLAG_PRESENT_SQL = f"WITH {STAR_CTES} SELECT customer_id, email, has_valid_email FROM dim_customers"
+CAST_NUMERIC_SQL = f"""WITH {STAR_CTES}
+SELECT r.product_id, r.unit_price AS unit_price_text, p.unit_price FROM prod_ranked r JOIN dim_products p ON r.product_id = p.product_id
+WHERE r.rn = 1"""
+IMPUTE_AND_FLAG_SQL = f"WITH {STAR_CTES} SELECT order_id, quantity, quantity_was_imputed FROM clean_orders"
+DERIVE_LINE_TOTAL_SQL = f"WITH {STAR_CTES} SELECT order_id, quantity, unit_price_at_order, line_total FROM clean_orders"
+DATE_KEY_SQL = f"WITH {STAR_CTES} SELECT date, date_key FROM dim_date"
+
+STREAMING_ORDER_INGEST_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_orders"
+STREAMING_CUSTOMER_UPSERT_SQL = f"WITH {STAR_CTES} SELECT * FROM dim_customers"
+STREAMING_DAILY_REVENUE_SQL = f"""WITH {STAR_CTES}
+SELECT order_date, CAST(count(*) AS BIGINT) AS orders, CAST(sum(CAST(line_total AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+  CAST(count(*) FILTER (WHERE quantity_was_imputed) AS BIGINT) AS imputed_rows
+FROM clean_orders GROUP BY order_date"""
+STREAMING_QUALITY_MONITOR_SQL = f"""
+WITH r AS (SELECT *, CAST(landed_at AS DATE) AS landed_day, {PARSE_DATE_SQL.format(c="order_date")} AS parsed FROM raw_orders),
+d AS (SELECT landed_day, count(*) AS n FROM (SELECT DISTINCT * FROM r) GROUP BY landed_day)
+SELECT r.landed_day, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - max(d.n) AS BIGINT) AS repeated_rows,
+  CAST(count(*) FILTER (WHERE quantity IS NULL) AS BIGINT) AS null_quantity,
+  CAST(count(*) FILTER (WHERE parsed IS NULL) AS BIGINT) AS bad_date,
+  CAST(count(*) FILTER (WHERE unit_price_at_order IS NULL) AS BIGINT) AS null_price,
+  CAST(count(*) FILTER (WHERE datediff('day', parsed, r.landed_day) > 2) AS BIGINT) AS late_rows
+FROM r JOIN d ON r.landed_day = d.landed_day GROUP BY r.landed_day"""

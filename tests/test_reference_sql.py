@@ -56,6 +56,18 @@ CASES = [
     ("end_to_end_refresh", jobs.end_to_end_refresh, warehouse_sql.END_TO_END_REFRESH_SQL, True),
     ("staged_typed_scan", jobs.staged_typed_scan, warehouse_sql.STAGED_TYPED_SCAN_SQL, False),
     ("zone_copy", jobs.zone_copy, warehouse_sql.ZONE_COPY_SQL, False),
+    ("quality_suite", jobs.quality_suite, profiling_sql.QUALITY_SUITE_SQL, True),
+    ("raw_to_star_publish", jobs.raw_to_star_publish, profiling_sql.QUALITY_SUITE_SQL, True),
+    ("gated_publish_strict", jobs.gated_publish_strict, profiling_sql.GATED_PUBLISH_STRICT_SQL, True),
+    ("check_null_fraction", jobs.check_null_fraction, profiling_sql.CHECK_NULL_FRACTION_SQL, False),
+    ("varchar_length_check", jobs.varchar_length_check, profiling_sql.VARCHAR_LENGTH_CHECK_SQL, False),
+    ("etl_run_summary", jobs.etl_run_summary, profiling_sql.ETL_RUN_SUMMARY_SQL, False),
+    ("dedup_by_key", jobs.dedup_by_key, profiling_sql.DEDUP_BY_KEY_SQL, False),
+    ("flag_present", jobs.flag_present, profiling_sql.FLAG_PRESENT_SQL, False),
+    ("cast_numeric", jobs.cast_numeric, profiling_sql.CAST_NUMERIC_SQL, False),
+    ("impute_and_flag", jobs.impute_and_flag, profiling_sql.IMPUTE_AND_FLAG_SQL, False),
+    ("derive_line_total", jobs.derive_line_total, profiling_sql.DERIVE_LINE_TOTAL_SQL, False),
+    ("date_key", jobs.date_key_of_orders, profiling_sql.DATE_KEY_SQL, False),
 ]
 
 
