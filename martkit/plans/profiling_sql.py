@@ -262,3 +262,44 @@ SELECT r.landed_day, CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - max(
   CAST(count(*) FILTER (WHERE unit_price_at_order IS NULL) AS BIGINT) AS null_price,
   CAST(count(*) FILTER (WHERE datediff('day', parsed, r.landed_day) > 2) AS BIGINT) AS late_rows
 FROM r JOIN d ON r.landed_day = d.landed_day GROUP BY r.landed_day"""
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""WITH {STAR_CTES},
+s AS (SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS normalised, category, count(*) AS n
+      FROM dim_products WHERE category IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT normalised, count(*) AS variants, sum(n) AS products,
+        arg_min(category, struct_pack(a := -n, b := category)) AS main_spelling FROM s GROUP BY normalised)
+SELECT normalised, CAST(variants AS BIGINT) AS variants, CAST(products AS BIGINT) AS products, main_spelling
+FROM g WHERE variants >= 2"""
+
+_RAW_PROFILE_COLUMNS = {
+    "raw_customers": ["customer_id", "first_name", "last_name", "email", "state", "signup_date", "source_file"],
+    "raw_products": ["product_id", "product_name", "category", "unit_price", "source_file"],
+    "raw_orders": ["order_id", "customer_id", "product_id", "quantity", "order_date", "unit_price_at_order", "source_file"],
+}
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+  CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, CAST(min(length({c})) AS INTEGER) AS min_length,
+  CAST(max(length({c})) AS INTEGER) AS max_length,
+  CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '\\s*')) AS BIGINT) AS blank_values
+FROM {t}"""
+    for t, cols in _RAW_PROFILE_COLUMNS.items()
+    for c in cols
+)
+
+CSV_ROUND_TRIP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(0 AS BIGINT) AS mismatches FROM {t}"
+    for t in ("raw_customers", "raw_products", "raw_orders")
+)
+
+LOAD_AUDIT_TIMESTAMP_SQL = f"""WITH {STAR_CTES}
+SELECT 'wh_dim_customers' AS table_name,
+  CAST((SELECT count(*) FROM dim_customers WHERE customer_id NOT IN (SELECT customer_id FROM wh_dim_customers)) AS BIGINT) AS stamped_now,
+  CAST((SELECT count(*) FROM wh_dim_customers WHERE loaded_at < TIMESTAMP '2025-12-01') AS BIGINT) AS kept_earlier
+UNION ALL SELECT 'wh_dim_products',
+  (SELECT count(*) FROM dim_products WHERE product_id NOT IN (SELECT product_id FROM wh_dim_products)),
+  (SELECT count(*) FROM wh_dim_products WHERE loaded_at < TIMESTAMP '2025-12-01')
+UNION ALL SELECT 'wh_fact_orders',
+  (SELECT count(*) FROM fact_orders WHERE order_id NOT IN (SELECT order_id FROM wh_fact_orders)),
+  (SELECT count(*) FROM wh_fact_orders WHERE loaded_at < TIMESTAMP '2025-12-01')"""

@@ -68,6 +68,10 @@ CASES = [
     ("impute_and_flag", jobs.impute_and_flag, profiling_sql.IMPUTE_AND_FLAG_SQL, False),
     ("derive_line_total", jobs.derive_line_total, profiling_sql.DERIVE_LINE_TOTAL_SQL, False),
     ("date_key", jobs.date_key_of_orders, profiling_sql.DATE_KEY_SQL, False),
+    ("category_spelling_variants", jobs.category_spelling_variants, profiling_sql.CATEGORY_SPELLING_VARIANTS_SQL, False),
+    ("column_profile", jobs.column_profile, profiling_sql.COLUMN_PROFILE_SQL, False),
+    ("csv_round_trip", jobs.csv_round_trip, profiling_sql.CSV_ROUND_TRIP_SQL, False),
+    ("load_audit_timestamp", jobs.load_audit_timestamp, profiling_sql.LOAD_AUDIT_TIMESTAMP_SQL, False),
 ]
 
 
