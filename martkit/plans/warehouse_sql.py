@@ -69,3 +69,27 @@ END_TO_END_REFRESH_SQL = (
 
 STAGED_TYPED_SCAN_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_orders"
 ZONE_COPY_SQL = "SELECT * FROM raw_orders"
+
+# Monthly replay: values of one load from all rows; an order new to the warehouse is first
+# loaded at the first day of the month after its first copy with a parseable date landed.
+BACKFILL_MONTHLY_LOADS_SQL = f"""WITH {MERGED_CTES},
+first_ok AS (SELECT order_id, min(landed_at) AS landed FROM orders_parsed WHERE parsed_date IS NOT NULL GROUP BY order_id)
+SELECT m.order_id, m.customer_id, m.product_id, m.date_key, m.quantity, m.unit_price_at_order, m.line_total,
+    m.quantity_was_imputed,
+    CASE WHEN t.order_id IS NOT NULL THEN t.loaded_at
+         ELSE CAST(date_trunc('month', f.landed) + INTERVAL 1 MONTH AS TIMESTAMP) END AS loaded_at
+FROM m_facts m LEFT JOIN wh_fact_orders t ON m.order_id = t.order_id LEFT JOIN first_ok f ON m.order_id = f.order_id"""
+
+_DECLARED = [
+    ("dim_customers", ["customer_id varchar(20)", "first_name varchar(100)", "last_name varchar(100)", "email varchar(255)",
+                       "state varchar(2)", "signup_date date", "has_valid_email boolean", "loaded_at timestamp_ntz"]),
+    ("dim_products", ["product_id varchar(20)", "product_name varchar(255)", "category varchar(100)", "unit_price double",
+                      "loaded_at timestamp_ntz"]),
+    ("dim_date", ["date_key int", "date date", "year int", "month int", "day int", "quarter int", "day_of_week varchar(10)"]),
+    ("fact_orders", ["order_id varchar(20)", "customer_id varchar(20)", "product_id varchar(20)", "date_key int", "quantity int",
+                     "unit_price_at_order double", "line_total double", "quantity_was_imputed boolean", "loaded_at timestamp_ntz"]),
+]
+
+STAR_TABLES_CREATE_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', {i}, '{c.split()[0]}', '{c.split()[1]}')" for t, cols in _DECLARED for i, c in enumerate(cols, start=1)
+) + ") AS d(table_name, position, column_name, data_type)"

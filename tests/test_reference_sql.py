@@ -72,6 +72,8 @@ CASES = [
     ("column_profile", jobs.column_profile, profiling_sql.COLUMN_PROFILE_SQL, False),
     ("csv_round_trip", jobs.csv_round_trip, profiling_sql.CSV_ROUND_TRIP_SQL, False),
     ("load_audit_timestamp", jobs.load_audit_timestamp, profiling_sql.LOAD_AUDIT_TIMESTAMP_SQL, False),
+    ("star_tables_create", jobs.star_tables_create, warehouse_sql.STAR_TABLES_CREATE_SQL, False),
+    ("backfill_monthly_loads", jobs.backfill_monthly_loads, warehouse_sql.BACKFILL_MONTHLY_LOADS_SQL, False),
 ]
 
 
