@@ -56,18 +56,6 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
-ORDER_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "product_id",
-    "quantity",
-    "order_date",
-    "unit_price_at_order",
-    "line_total",
-    "quantity_was_imputed",
-]
-
-
 def dedup_orders(raw: DataFrame, layouts: Sequence[str] = DEFAULT_DATE_LAYOUTS) -> DataFrame:
     """One raw row per order_id, with ``parsed_date`` added: copies whose date parses win,
     then the latest landing, the smallest source file and the other columns in order."""

@@ -16,9 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_COLUMNS = ["position", "check_name", "passed", "observed", "row_count"]
-
-
 class DataQualityError(Exception):
     """Raised by the publish gate when a rule fails."""
 

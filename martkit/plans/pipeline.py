@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.contracts import FACT_ORDERS, RAW_COLUMNS, RAW_KEYS
 from martkit.operators.quality import SuiteThresholds
-from martkit.operators.star import STAR_TABLES, Star, build_star
+from martkit.operators.star import Star, build_star
 from martkit.plans.publish import PublishResult, gated_publish, read_published, star_row_counts
 from martkit.plans.warehouse import LOAD_ORDER, Warehouse, load_report, load_star
 from martkit.sources.csv_files import infer_csv_schema, read_csv_text, write_csv
@@ -255,18 +255,3 @@ def csv_round_trip(spark: SparkSession, raw: dict[str, DataFrame], scratch: str)
     for p in parts[1:]:
         out = out.union(p)
     return out
-
-
-__all__ = [
-    "STAR_TABLES",
-    "backfill_monthly",
-    "compare_versions",
-    "csv_round_trip",
-    "discover_raw_schemas",
-    "load_published",
-    "local_run",
-    "publish_fact_and_stage",
-    "raw_to_star_publish",
-    "warehouse_load",
-    "warehouse_over",
-]

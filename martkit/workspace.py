@@ -34,9 +34,3 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new, empty location for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/martkit-runs/{job_name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write into the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/martkit-checkpoints")
