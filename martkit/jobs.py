@@ -314,14 +314,14 @@ def _merge_job(spark: SparkSession, folder: str, table: str, source: DataFrame)
     wh, _ = _warehouse(spark, folder, f"merge-{table}")
     typed = stage_one(wh, table, source).persist()
     try:
-        check_source_keys(typed, FACT_KEYS[table], table)
+        check_source_keys(typed, STAR_KEYS[table], table)
         merge_into(wh, table, typed, DEFAULT_LOAD_TIME)
     finally:
         typed.unpersist()
     return wh.read(table)
 
 
-FACT_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "dim_date": "date_key", "fact_orders": "order_id"}
+STAR_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "dim_date": "date_key", "fact_orders": "order_id"}
 
 
 def stage_one(wh: Warehouse, table: str, source: DataFrame) -> DataFrame:
