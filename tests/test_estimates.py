@@ -64,3 +64,26 @@ def test_injected_defects_round_trip(spark, sf001):
     assert abs(dirty.where(F.col("quantity").isNull()).count() / dirty.count() - 0.01) < 0.01
     back = dirty.join(clean.select("order_id", F.col("order_date").alias("d")), "order_id")
     assert back.where(parse_mixed_date("order_date") != F.col("d")).count() == 0
+
+
+def test_manifest_counts_every_published_row(spark, sf001):
+    from martkit.contracts import RAW_COLUMNS
+
+    manifest = {r["table_name"]: r for r in jobs.processed_zone_manifest(spark, sf001).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in jobs.etl_run_summary(spark, sf001).collect()}
+    assert set(manifest) == set(counts)
+    for name, r in manifest.items():
+        assert r["row_count"] == counts[name] and r["data_files"] >= 1
+    assert RAW_COLUMNS  # the raw tables feed the published ones
+
+
+def test_schema_discovery_lists_header_columns(spark, sf001):
+    rows = jobs.raw_schema_discovery(spark, sf001).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append((r["position"], r["column_name"], r["data_type"]))
+    for table, cols in by_table.items():
+        expected = spark.read.parquet(f"{sf001}/{table}.parquet").columns
+        assert [c for _, c, _ in sorted(cols)] == expected
+    quantity = {c: t for _, c, t in by_table["raw_orders"]}["quantity"]
+    assert quantity not in ("date", "boolean")
