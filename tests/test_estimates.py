@@ -67,14 +67,11 @@ def test_injected_defects_round_trip(spark, sf001):
 
 
 def test_manifest_counts_every_published_row(spark, sf001):
-    from martkit.contracts import RAW_COLUMNS
-
     manifest = {r["table_name"]: r for r in jobs.processed_zone_manifest(spark, sf001).collect()}
     counts = {r["table_name"]: r["row_count"] for r in jobs.etl_run_summary(spark, sf001).collect()}
     assert set(manifest) == set(counts)
     for name, r in manifest.items():
         assert r["row_count"] == counts[name] and r["data_files"] >= 1
-    assert RAW_COLUMNS  # the raw tables feed the published ones
 
 
 def test_schema_discovery_lists_header_columns(spark, sf001):
