@@ -42,3 +42,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_landing_cutoff_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(jobs.customer_snapshot_as_of(spark, sf0001))
     assert "PushedFilters: [IsNotNull(landed_at), LessThan(landed_at," in plan
+
+
+@pytest.mark.parametrize("job", [jobs.dim_customers, jobs.clean_orders, jobs.top_products_per_category], ids=lambda j: j.__name__)
+def test_ranking_is_cut_per_partition_before_the_shuffle(spark, sf0001, job):
+    import re
+
+    plan = plan_of(job(spark, sf0001))
+    assert re.search(r"WindowGroupLimit \[[^\n]*, Partial", plan), plan
