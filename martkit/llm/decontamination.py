@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.storage import keys_side, stored
+from martkit.llm.storage import keys_side, stored, table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -130,8 +130,6 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
 
 def contaminated_documents(spark, folder: str) -> DataFrame:
     """Words and benchmark items that each document shares with the benchmark."""
-    from martkit.llm.storage import table
-
     hits = benchmark_hits(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return hits.select(
         "doc_id", "n_words", "n_hit",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.running import running_total
-from martkit.llm.storage import keys_side, stored
+from martkit.llm.storage import keys_side, stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -105,7 +105,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def document_mix(spark, folder: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    from martkit.llm.storage import table
-
     mix = mix_sources(table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken")

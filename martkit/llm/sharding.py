@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.storage import keys_side, stored
+from martkit.llm.storage import keys_side, stored, table
 
 SHARD_BYTES = 64 * 1024 * 1024
 INDEX_BITS = 62
@@ -103,7 +103,5 @@ def assign_shards(docs: DataFrame, key: str, size, shard_bytes: int = SHARD_BYTE
 
 def document_shards(spark, folder: str) -> DataFrame:
     """The shard of every document, by the bytes of its text."""
-    from martkit.llm.storage import table
-
     docs = table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
     return assign_shards(docs, "doc_id", F.col("n_bytes")).drop("n_bytes")
