@@ -1,0 +1,97 @@
+"""A hierarchical navigable small-world graph over unit vectors, searched by cosine."""
+
+from __future__ import annotations
+
+import heapq
+import math
+import pickle
+
+import numpy as np
+
+LINKS = 12
+BUILD_BEAM = 48
+
+
+class SmallWorld:
+    """Vectors are inserted one by one. Each is linked to near ones in different directions on
+    its level and all below; few reach the upper levels, which lead a search quickly close."""
+
+    def __init__(self, vectors: np.ndarray, seed: int = 1) -> None:
+        self.vectors = vectors
+        levels = np.random.default_rng(seed).exponential(1 / math.log(LINKS), len(vectors)).astype(int)
+        self.links: list[list[np.ndarray]] = [[np.empty(0, np.int64)] * (n + 1) for n in levels]
+        self.entry = 0
+        for node in range(1, len(vectors)):
+            self._insert(node)
+
+    def _insert(self, node: int) -> None:
+        vector, top, start = self.vectors[node], len(self.links[node]) - 1, [self.entry]
+        for level in range(len(self.links[self.entry]) - 1, -1, -1):
+            found = self.near(vector, start, BUILD_BEAM if level <= top else 1, level)
+            start = [n for _, n in found]
+            if level <= top:
+                own = self._spread(node, np.array(start), LINKS)
+                self.links[node][level] = own
+                most = LINKS * 2 if level == 0 else LINKS
+                for other in own:
+                    back = np.append(self.links[other][level], node)
+                    self.links[other][level] = back if len(back) <= most else self._spread(other, back, most)
+        if top >= len(self.links[self.entry]):
+            self.entry = node
+
+    def _spread(self, node: int, others: np.ndarray, most: int) -> np.ndarray:
+        """Up to ``most`` neighbours, first those nearer to the node than to a neighbour chosen
+        before them, then the nearest of the rest."""
+        close = self.vectors[others] @ self.vectors[node]
+        order = np.argsort(-close, kind="stable")
+        others, close = others[order], close[order]
+        if len(others) <= most:
+            return others
+        among = self.vectors[others] @ self.vectors[others].T
+        chosen: list[int] = []
+        for i in range(len(others)):
+            if len(chosen) < most and (not chosen or among[i, chosen].max() < close[i]):
+                chosen.append(i)
+        rest = [i for i in range(len(others)) if i not in chosen]
+        return others[chosen + rest[: most - len(chosen)]]
+
+    def near(self, vector: np.ndarray, start: list[int], beam: int, level: int) -> list[tuple[float, int]]:
+        """The best ``beam`` nodes met on one level, best first, as (cosine, node)."""
+        seen, best, todo = set(start), [], []
+        for close, node in zip((self.vectors[start] @ vector).tolist(), start):
+            best.append((close, node))
+            todo.append((-close, node))
+        heapq.heapify(best)
+        heapq.heapify(todo)
+        while todo:
+            close, node = heapq.heappop(todo)
+            if -close < best[0][0] and len(best) >= beam:
+                break
+            new = [n for n in self.links[node][level].tolist() if n not in seen]
+            if not new:
+                continue
+            seen.update(new)
+            for close, other in zip((self.vectors[new] @ vector).tolist(), new):
+                if len(best) < beam or close > best[0][0]:
+                    heapq.heappush(todo, (-close, other))
+                    (heapq.heappush if len(best) < beam else heapq.heappushpop)(best, (close, other))
+        return sorted(best, reverse=True)
+
+    def within(self, vector: np.ndarray, least: float, beam: int) -> np.ndarray:
+        """Nodes with a cosine of at least ``least``: those the beam meets, and all that links
+        between such nodes lead to."""
+        start = [self.entry]
+        for level in range(len(self.links[self.entry]) - 1, 0, -1):
+            start = [self.near(vector, start, 1, level)[0][1]]
+        found = [n for close, n in self.near(vector, start, beam, 0) if close >= least]
+        seen, edge = set(found), found
+        while edge:
+            new = [n for n in np.unique(np.concatenate([self.links[n][0] for n in edge])).tolist() if n not in seen]
+            close = self.vectors[new] @ vector if new else np.empty(0)
+            edge = [n for n, c in zip(new, close) if c >= least]
+            seen.update(edge)
+            found = found + edge
+        return np.array(sorted(found), np.int64)
+
+    def packed(self) -> bytes:
+        return pickle.dumps(self, pickle.HIGHEST_PROTOCOL)
