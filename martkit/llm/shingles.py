@@ -25,7 +25,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def power(base: int, n: int) -> np.ndarray:
     if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
         steps[0] = 1
@@ -75,8 +75,8 @@ def word_hashes(data: np.ndarray, edges: np.ndarray, inside: np.ndarray = NOT_SP
     codes = data.astype(np.uint64) + np.uint64(1)
     codes[(data >= 65) & (data <= 90)] += np.uint64(32)
     total = np.zeros(n + 1, np.uint64)
-    np.add.accumulate(codes * _power(BASE, n), out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * _power(INVERSE, n)[starts])
+    np.add.accumulate(codes * power(BASE, n), out=total[1:])
+    hashes = mixed((total[ends] - total[starts]) * power(INVERSE, n)[starts])
     return hashes, np.searchsorted(starts, edges), starts
 
 
