@@ -92,6 +92,8 @@ CUSTOMER_SCHEMA = (
     "customer_id string, first_name string, last_name string, email string, state string,"
     " signup_date date, has_valid_email boolean"
 )
+# Table property that names the last batch of daily revenue and the fact files before it.
+BATCH_PROPERTY = "martkit.daily_revenue.batch"
 DAILY_SCHEMA = "order_date date, orders bigint, revenue double, imputed_rows bigint"
 
 
@@ -138,10 +140,19 @@ def daily_revenue(
     ensure_table(warehouse, fact_table, FACT_SCHEMA)
     ensure_table(warehouse, daily_table, DAILY_SCHEMA)
 
+    def fact_before(batch_id: int) -> DataFrame:
+        """The fact table as it was before this batch, also when the batch is run again after a
+        stop: its place is noted with the table before the first change."""
+        noted = warehouse.get_property(fact_table, BATCH_PROPERTY)
+        if not noted or noted.split(" ", 1)[0] != str(batch_id):
+            noted = f"{batch_id} {warehouse.location(fact_table)}"
+            warehouse.set_property(fact_table, BATCH_PROPERTY, noted)
+        return warehouse.spark.read.schema(FACT_SCHEMA).parquet(noted.split(" ", 1)[1])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = facts_of(batch).persist()
         try:
-            before = warehouse.read(fact_table)
+            before = fact_before(batch_id)
             old_keys = before.join(changed.select("order_id"), "order_id", "left_semi").select("date_key")
             touched = old_keys.union(changed.select("date_key")).distinct().persist()
             upsert_batch(warehouse, fact_table, "order_id", changed)
