@@ -6,6 +6,9 @@ and every column is read back as text by its header name.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 
 
@@ -37,15 +39,30 @@ def write_csv(df: DataFrame, path: str) -> None:
     text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read header CSV with every column as text. Columns are bound by header name, never by
-    position; an empty field reads as NULL."""
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a folder in groups that share a header line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    headers = first.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
+    return [[unquote(f) for f in r["files"]] for r in groups.collect()]
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read header CSV with every column as text. Columns are bound by header name file by file,
+    never by position; an empty field reads as NULL, as does a column that a file lacks.
+    Without ``multi_line``, values hold no line breaks, and large files are read by many tasks."""
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", multi_line)
+    groups = _files_by_header(spark, path)
+    parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return df.select(*(columns or df.columns))
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     """The column types Spark infers from a CSV file, as (position, column, type name).
     A diagnostic only: the transform reads every column as text."""
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    df = spark.read.options(**CSV_OPTIONS).options(inferSchema="true", multiLine="true").csv(path)
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
