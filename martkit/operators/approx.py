@@ -18,12 +18,6 @@ HLL_LG_K = 14
 KLL_K = 4000
 
 
-def distinct_estimate_by(df: DataFrame, group: str, value: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """(group, sketch) of HLL sketches of the distinct non-NULL ``value`` per group; sketches
-    can be stored and merged later with ``hll_union_agg``."""
-    return df.groupBy(group).agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
-
-
 def distinct_customers_by_month(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """(order_month, customers_estimate, orders): estimated distinct buying customers and the
     exact row count per order month."""

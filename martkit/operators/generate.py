@@ -17,12 +17,13 @@ from martkit.functions.dates import DEFAULT_DATE_LAYOUTS
 # Invented name pools and the state codes customers live in.
 FIRST_NAMES = ["Ada", "Bram", "Cleo", "Dario", "Elin", "Femi", "Greta", "Hugo", "Ines", "Jonas"]
 LAST_NAMES = ["Alvarez", "Brandt", "Costa", "Dubois", "Eriksen", "Fischer", "Gallo", "Haas", "Ito", "Jensen"]
-STATES = ["CA", "TX", "NY", "FL", "IL", "PA", "OH", "GA", "NC", "WA"]
+STATES = ["AZ", "CO", "ID", "MT", "NM", "NV", "OR", "UT", "WA", "WY"]
 # The six product categories.
 CATEGORIES = ["Electronics", "Home & Kitchen", "Grocery", "Apparel", "Sports", "Books"]
 
 # Text layouts a source system writes dates in, chosen with equal probability.
 LAYOUTS = DEFAULT_DATE_LAYOUTS
+CHOICE_BUCKETS = 65_536
 SCALE = 1_000_000  # resolution of the uniform draws
 
 
@@ -51,15 +52,20 @@ def render_date(d: Column, seed: int, column: str, *parts: Column) -> Column:
     return out
 
 
+def repeated_id(j: Column, n: int, k: int, offset: int) -> Column:
+    """The j-th of ``k`` distinct ids below ``n``; no step exceeds 2 * n."""
+    return ((F.lit(offset) + j * F.lit(n // k)) % F.lit(n)).cast("bigint")
+
+
 def _ids(spark: SparkSession, n: int, repeats: int, seed: int) -> DataFrame:
     """Row ids 0..n-1 plus ``repeats`` distinct ones again (exact repeated rows): ids evenly
-    spread from a seeded offset, computed on the executors as offset + j*n div k."""
+    spread from a seeded offset, computed on the executors as offset + j * (n // k)."""
     base = spark.range(n).select(F.col("id"))
     k = min(repeats, n)
     if k <= 0:
         return base
     offset = (seed * 2654435761) % n
-    again = spark.range(k).select(((F.lit(offset) + F.floor(F.col("id") * n / F.lit(k))) % n).cast("bigint").alias("id"))
+    again = spark.range(k).select(repeated_id(F.col("id"), n, k, offset).alias("id"))
     return base.unionByName(again)
 
 
@@ -176,22 +182,21 @@ def inject_defects(
 
 
 def smallest_by(df: DataFrame, column: str, k: int) -> DataFrame:
-    """The ``k`` rows with the smallest ``column`` value (ties broken by the other columns),
-    without gathering them in one task: rows are range-partitioned by value, each partition is
-    ranked locally, and a partition's starting rank comes from the per-partition counts."""
+    """``k`` rows, chosen by the pseudo-random whole numbers in ``column``.
+
+    Rows fall into 65,536 buckets by that number. Whole buckets are taken in order while they
+    fit; only rows of the next one are ranked. The buckets depend on the rows alone, so the
+    count and the choice agree however the rows are partitioned."""
     if k <= 0:
         return df.limit(0)
-    order = [F.col(column)] + [F.col(c) for c in df.columns if c != column]
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    counts = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect())
-    start, starts = 0, []
-    for part, n in counts:
-        starts.append((part, start))
-        start += n
-    # One row per partition: small by construction.
-    offsets = F.broadcast(spark.createDataFrame(starts, "_part int, _start bigint"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    ranked = ranged.withColumn("_local", local).join(offsets, "_part")
-    return ranked.where(F.col("_start") + F.col("_local") <= k).drop("_part", "_local", "_start")
+    bucket = F.pmod(F.col(column), F.lit(CHOICE_BUCKETS))
+    counts = df.groupBy(bucket.alias("b")).agg(F.count("*").alias("n")).orderBy("b").collect()
+    taken, last = 0, CHOICE_BUCKETS
+    for r in counts:
+        if taken + r["n"] > k:
+            last = r["b"]
+            break
+        taken += r["n"]
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*df.columns))
+    rest = df.where(bucket == last).withColumn("_rank", rank).where(F.col("_rank") <= k - taken).drop("_rank")
+    return df.where(bucket < last).unionByName(rest)
