@@ -373,7 +373,7 @@ def merge_repeat_check(spark: SparkSession, folder: str) -> DataFrame:
     processed = f"{root}/processed"
     pipeline.raw_to_star_publish(spark, folder, processed)
     pipeline.load_published(spark, wh, processed, DEFAULT_LOAD_TIME)
-    before = {t: wh.location(t) for t in WAREHOUSE_TABLES}
+    before = pipeline.table_files(wh)
     second = load_report(spark, pipeline.load_published(spark, wh, processed, datetime(2025, 12, 2, 0, 0, 0)))
     changed = pipeline.compare_versions(spark, before, wh)
     counts = {r["table_name"]: r["rows_changed"] for r in changed.collect()}
@@ -505,11 +505,20 @@ def customer_snapshot_as_of(spark: SparkSession, folder: str, cutoff: datetime =
 
 
 def star_tables_create(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare the warehouse namespace and the four typed star tables (twice: idempotent)."""
+    """Declare the four typed star tables in the namespace that holds the earlier load. Only
+    absent tables are created, so a second call changes nothing, and the earlier tables keep
+    their rows."""
     root = run_folder(spark, "star-tables")
-    wh = Warehouse(spark, "martkit_star_" + root.rsplit("-", 1)[-1], root)
-    wh.create_tables()
-    wh.create_tables()
+    wh = Warehouse(spark, "martkit_" + root.rsplit("-", 1)[-1], root)
+    earlier = Warehouse(spark, wh.database, root, prefix="wh_")
+    for table in WAREHOUSE_TABLES:
+        earlier.adopt(table, table_path(folder, f"wh_{table}"))
+    files = pipeline.table_files(earlier)
+    for warehouse in (wh, wh, earlier):
+        warehouse.create_tables()
+    changed = pipeline.compare_versions(spark, files, earlier).where("rows_changed > 0").collect()
+    if changed:
+        raise RuntimeError(f"declaring tables changed rows of {changed[0]['table_name']}")
     return wh.declared_columns()
 
 

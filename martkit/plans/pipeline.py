@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,19 +105,23 @@ def warehouse_load(
     return load_report(spark, load_published(spark, warehouse, processed, load_ts, tables))
 
 
-def compare_versions(spark: SparkSession, before: dict[str, str], warehouse: Warehouse) -> DataFrame:
-    """(table_name, rows_changed): rows of each current table not identical to a row of its
-    earlier version at ``before[table]``, all in one job."""
+def table_files(warehouse: Warehouse) -> dict[str, list[str]]:
+    """The data files of each star table as it stands. Files are never changed once written, so
+    they still hold this state after later loads."""
+    return {name: warehouse.read(name).inputFiles() for name in LOAD_ORDER}
+
+
+def compare_versions(spark: SparkSession, before: dict[str, list[str]], warehouse: Warehouse) -> DataFrame:
+    """(table_name, rows_changed): rows by which each table differs from its earlier files,
+    new or changed ones as well as lost ones, all in one job."""
     parts = []
     for name in LOAD_ORDER:
-        old = spark.read.parquet(before[name])
         new = warehouse.read(name)
-        diff = new.exceptAll(old.select(*new.columns))
-        parts.append(diff.agg(F.count("*").alias("rows_changed")).select(F.lit(warehouse.name(name)).alias("table_name"), "rows_changed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+        old = spark.read.schema(new.schema).parquet(*before[name]) if before[name] else new.limit(0)
+        sides = [a.exceptAll(b).agg(F.count("*").alias("n")) for a, b in ((new, old), (old, new))]
+        changed = sides[0].union(sides[1]).agg(F.max("n").alias("rows_changed"))
+        parts.append(changed.select(F.lit(warehouse.name(name)).alias("table_name"), "rows_changed"))
+    return reduce(DataFrame.union, parts)
 
 
 def period_starts(spark: SparkSession, raw_orders: DataFrame, period: str = "month") -> list[datetime]:
@@ -128,10 +133,6 @@ def period_starts(spark: SparkSession, raw_orders: DataFrame, period: str = "mon
     return [datetime(r["p"].year, r["p"].month, r["p"].day) for r in periods.orderBy("p").collect()]
 
 
-def month_starts(spark: SparkSession, raw_orders: DataFrame) -> list[datetime]:
-    return period_starts(spark, raw_orders, "month")
-
-
 def _next_month(d: datetime) -> datetime:
     return datetime(d.year + (d.month == 12), d.month % 12 + 1, 1)
 
