@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.groups import linked_components
 from martkit.llm.shingles import mixed, shingle_hashes, text_slices, word_hashes
-from martkit.llm.similar_documents import jaccard_filter, shingle_table
+from martkit.llm.similar_documents import shingle_table
 from martkit.llm.storage import keys_side, stored, table
 
 WORDS = 5
@@ -68,7 +68,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     nodes = stored(members.select("node").distinct(), "band-nodes")
     near = lines.select("node", "text").join(keys_side(nodes), "node", "left_semi")
     sets = stored(shingle_table(near, WORDS).groupBy("node").agg(F.first("shingles").alias("shingles")), "paragraph-shingles")
-    classes = linked_components(members, jaccard_filter(sets, PERCENT))
+    classes = linked_components(members, sets, PERCENT)
     long = stored(bands.select("node").distinct(), "long-paragraphs")
     found = lines.where("doc_id IS NOT NULL").select("doc_id", "place", "node").join(long, "node").join(classes, "node", "left")
     found = stored(found.select("doc_id", "place", F.coalesce("component", "node").alias("class_id")).distinct(), "paragraph-classes")

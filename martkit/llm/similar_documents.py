@@ -8,7 +8,7 @@ a signature that they share. Pairs with a common signature are checked exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from martkit.llm.storage import keys_side, stored, table
 # Each band of set sizes ends at this many times its start.
 BAND = 1.35
 # Partitions of the domain, as a multiple of the most shingles in which similar sets can differ.
-SPARE = 1.1
+SPARE = 1.25
 
 
 def bands(percent: int, largest: int) -> list[int]:
@@ -33,8 +33,9 @@ def bands(percent: int, largest: int) -> list[int]:
     return starts
 
 
-def signatures(shingles: np.ndarray, percent: int, starts: list[int]) -> np.ndarray:
-    """PartEnum signatures of a sorted set of shingle hashes.
+def signatures(shingles: np.ndarray, percent: int, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """PartEnum signatures of a sorted set of shingle hashes, the band of each, and how many of that
+    band any similar set must share.
 
     Sets r and s with a Jaccard similarity of ``percent`` differ in at most
     (100 - percent) / percent times the smaller size. A set signs for its own band and those of
@@ -43,8 +44,8 @@ def signatures(shingles: np.ndarray, percent: int, starts: list[int]) -> np.ndar
     two similar sets, the one that stops first guarantees a match, and both have come so far."""
     n = len(shingles)
     if n == 0:
-        return shingles
-    out = []
+        return shingles, np.empty(0, np.int32), np.empty(0, np.int32)
+    out, at, needed = [], [], []
     low = int(np.searchsorted(starts, -(-n * percent // 100), "right")) - 1
     high = int(np.searchsorted(starts, n, "right")) - 1
     for band in range(low, high + 1):
@@ -58,11 +59,15 @@ def signatures(shingles: np.ndarray, percent: int, starts: list[int]) -> np.ndar
             content = np.add.reduceat(mixed(values + np.uint64(1)), first)
             name = np.uint64(band << 40 | turn << 32) + place[first]
             out.append(mixed(content ^ mixed(name)))
+            at.append(np.full(len(first), band, np.int32))
             if len(first) > differ:
                 break
             turn += 1
             values = np.sort(mixed(shingles ^ mixed(np.uint64([turn]))))
-    return np.concatenate(out)
+        # A similar set may stop at an earlier turn than this one, and share less there.
+        signed = sum(len(a) for a in at if a[0] == band)
+        needed.append(np.full(signed, 1 if turn else len(first) - differ, np.int32))
+    return np.concatenate(out), np.concatenate(at), np.concatenate(needed)
 
 
 def _signed(words: int, percent: int):
@@ -74,9 +79,8 @@ def _signed(words: int, percent: int):
             for row, shingles in shingle_sets(batch.column("text"), words):
                 if starts[-1] <= len(shingles):
                     starts = bands(percent, 4 * len(shingles) + 4)
-                signs = signatures(shingles, percent, starts)
-                found.append((nodes[row], len(shingles), signs))
-                held += len(signs)
+                found.append((nodes[row], len(shingles), *signatures(shingles, percent, starts)))
+                held += len(found[-1][2])
                 if held > 500_000:
                     yield _signature_batch(found)
                     found, held = [], 0
@@ -88,7 +92,7 @@ def _signed(words: int, percent: int):
 
 def _signature_batch(found: list) -> pa.RecordBatch:
     """A row for each signature, and one without signature that gives the size of the set."""
-    nodes, sizes, signs = zip(*found)
+    nodes, sizes, signs, at, needed = zip(*found)
     nodes, counts = np.array(nodes, np.int64), [len(s) for s in signs]
     signs = np.concatenate(signs).view(np.int64)
     return pa.RecordBatch.from_arrays(
@@ -96,8 +100,10 @@ def _signature_batch(found: list) -> pa.RecordBatch:
             pa.array(np.concatenate((nodes, np.repeat(nodes, counts)))),
             pa.concat_arrays([pa.nulls(len(nodes), pa.int64()), pa.array(signs)]),
             pa.concat_arrays([pa.array(sizes, pa.int64()), pa.nulls(len(signs), pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(nodes), pa.int32()), pa.array(np.concatenate(at))]),
+            pa.concat_arrays([pa.nulls(len(nodes), pa.int32()), pa.array(np.concatenate(needed))]),
         ],
-        ["node", "signature", "size"],
+        ["node", "signature", "size", "band", "needed"],
     )
 
 
@@ -110,42 +116,16 @@ def _sets(words: int):
     return run
 
 
-def _similar(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
 def shingle_table(texts: DataFrame, words: int) -> DataFrame:
     """The sorted shingle hashes of each text, as bytes: ``node``, ``shingles``."""
     return texts.select("node", "text").mapInArrow(_sets(words), "node long, shingles binary")
 
 
-def jaccard_filter(sets: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps those of given pairs (a, b) of nodes whose sets are similar."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y")
-        return both.mapInArrow(_similar(percent), "a long, b long")
-
-    return verified
-
-
 def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Classes of similar texts. ``texts`` has ``node`` (long, distinct) and ``text``; returns
     ``node``, ``size`` (distinct shingles) and ``component``, the smallest node reached by links."""
     signed = stored(
-        texts.select("node", "text").mapInArrow(_signed(words, percent), "node long, signature long, size long"),
+        texts.select("node", "text").mapInArrow(_signed(words, percent), "node long, signature long, size long, band int, needed int"),
         "shingle-signatures",
     )
     rows = signed.where("signature IS NOT NULL")
@@ -153,11 +133,15 @@ def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> D
         rows.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("signature"),
         "shared-signatures",
     )
-    members = stored(rows.join(keys_side(shared), "signature").select(F.col("signature").alias("key"), "node"), "signature-members")
+    members = stored(rows.join(keys_side(shared), "signature").select(F.col("signature").alias("key"), "node", "band", "needed"), "signature-members")
+    # Texts that share a passage have a few signatures in common; similar ones have many.
+    enough = members.groupBy("node", "band").agg(F.count_distinct("key").alias("found"), F.max("needed").alias("needed"))
+    enough = stored(enough.where("found >= needed").select("node", "band"), "signature-enough")
+    members = stored(members.join(keys_side(enough), ["node", "band"], "left_semi").select("key", "node"), "signature-members")
     nodes = stored(members.select("node").distinct(), "signature-nodes")
     near = texts.select("node", "text").join(keys_side(nodes), "node", "left_semi")
     sets = stored(shingle_table(near, words).dropDuplicates(["node"]), "shingle-sets")
-    found = linked_components(members, jaccard_filter(sets, percent))
+    found = linked_components(members, sets, percent)
     sizes = signed.where("signature IS NULL").select("node", "size")
     return sizes.join(found, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 

@@ -74,7 +74,11 @@ def test_similar_sets_share_a_signature(percent):
         if 100 * (n - lost) < percent * (n + len(other) - (n - lost)):
             continue
         a, b = (signatures(np.unique(x), percent, starts) for x in (base, other))
-        assert len(np.intersect1d(a, b)), (n, lost, len(other))
+        shared = set(a[0].tolist()) & set(b[0].tolist())
+        assert shared, (n, lost, len(other))
+        for signs, at, needed in (a, b):  # in some band, both have as many in common as either needs
+            common = [x in shared for x in signs.tolist()]
+            assert any(np.sum(common & (at == k)) >= needed[at == k].max() for k in set(at.tolist()))
 
 
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
