@@ -133,7 +133,7 @@ def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> D
         rows.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("signature"),
         "shared-signatures",
     )
-    members = stored(rows.join(keys_side(shared), "signature").select(F.col("signature").alias("key"), "node", "band", "needed"), "signature-members")
+    members = stored(rows.join(shared, "signature").select(F.col("signature").alias("key"), "node", "band", "needed"), "signature-members")
     # Texts that share a passage have a few signatures in common; similar ones have many.
     enough = members.groupBy("node", "band").agg(F.count_distinct("key").alias("found"), F.max("needed").alias("needed"))
     enough = stored(enough.where("found >= needed").select("node", "band"), "signature-enough")
