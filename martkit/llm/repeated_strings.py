@@ -122,7 +122,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     same = shared.where("NOT differ").select("node", "first", "last")
     same = same.unionByName(shared.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select("node", "first", "last"))
     sample = stored(kinds.groupBy("one.node").agg(F.collect_set(F.struct("one.first", "one.last")).alias("runs")), "string-open-runs")
-    strings = stored(texts.join(sample, "node").select("node", "text", "runs").mapInArrow(_strings, "node long, place long, string long").distinct(), "strings")
+    strings = stored(texts.join(sample, "node").select("node", "text", "runs").mapInArrow(_strings, "node long, place long, string long"), "strings")
     twice = strings.groupBy("string").count().where("count > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("node", F.col("place").alias("first"), F.col("place").alias("last"))
     gone = same.unionByName(single).groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
