@@ -2,7 +2,9 @@
 
 Every string of 200 bytes is filed under an anchor, the least hash of 32 bytes within it, so equal
 strings share an anchor. Neighbouring strings with the same anchor form a run. Runs that are the same in
-all texts need no closer look; where they differ, their strings are compared one by one.
+all texts need no closer look. Where they differ, they are cut into blocks of up to 24 strings, filed under
+the bytes common to the block; only where such blocks share these bytes and still differ are strings
+compared one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from martkit.llm.shingles import BASE, INVERSE, mixed, power, text_slices
 from martkit.llm.storage import keys_side, stored, table
 
-LENGTH, ANCHOR = 200, 32
+LENGTH, ANCHOR, BLOCK = 200, 32, 24
 # An anchor is packed as 34 bits of its hash and 30 bits of its place, so ties take the first.
 PLACE_BITS = np.uint64(30)
 
@@ -61,13 +63,36 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor = (least[first] & np.uint64((1 << 30) - 1)).astype(np.int64)
                 # The anchor's place in the run counts, so that only runs cut alike are the same.
                 run = mixed(hashes.of(a + first, a + last + LENGTH) ^ (anchor - first).astype(np.uint64))
-                found.append((np.full(len(first), nodes[row + i]), first, last, grams[anchor].view(np.int64), run.view(np.int64)))
+                key = grams[anchor].view(np.int64)
+                found.append((np.full(len(first), nodes[row + i]), first, last, anchor - first, key, run.view(np.int64)))
             if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "first", "last", "anchor", "run"]
+                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "first", "last", "lead", "key", "part"]
                 )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Given runs of each text, cut into blocks by the distance from string to anchor, so that
+    equal strings fall into blocks with the same common bytes."""
+    for batch in batches:
+        nodes, runs = batch.column("node").to_numpy(), batch.column("runs")
+        for row, data, edges in text_slices(batch.column("text")):
+            hashes, found = _Hashes(data), []
+            for i, a in enumerate(edges[:-1]):
+                first, last, lead = (runs[row + i].values.field(c).to_numpy() for c in ("first", "last", "lead"))
+                most = lead // BLOCK
+                count = most - (lead - (last - first)) // BLOCK + 1
+                run = np.repeat(np.arange(len(first)), count)
+                number = most[run] - np.arange(len(run)) + (np.cumsum(count) - count)[run]
+                anchor = (first + lead)[run]
+                nearest = anchor - BLOCK * number
+                first, last = np.maximum(first[run], nearest - BLOCK + 1), np.minimum(last[run], nearest)
+                key = mixed(hashes.of(a + nearest, a + nearest - BLOCK + 1 + LENGTH) ^ number.astype(np.uint64))
+                part = mixed(hashes.of(a + first, a + last + LENGTH) ^ (anchor - first).astype(np.uint64))
+                found.append((np.full(len(run), nodes[row + i]), first, last, key.view(np.int64), part.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["node", "first", "last", "key", "part"])
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every string in given runs of each text."""
     for batch in batches:
@@ -99,6 +124,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["node", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _compared(parts: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """Compare neighbouring strings (``first`` to ``last`` of a ``node``) with others of the same ``key``.
+
+    Returns those whose ``part``, the hash of them all, occurs again, so that every string in them
+    repeats; and for keys with several parts one of each part, as ``runs`` by node, to look closer."""
+    keys = parts.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("x"), F.max("part").alias("y")).where("n > 1")
+    keys = stored(keys.select("key", (F.col("x") != F.col("y")).alias("differ")), f"{job}-keys")
+    shared = stored(parts.join(keys_side(keys), "key"), f"{job}-shared")
+    place = F.struct("node", *[c for c in parts.columns if c not in ("node", "key", "part")])
+    kinds = shared.where("differ").groupBy("key", "part").agg(F.count("*").alias("n"), F.min(place).alias("one"))
+    kinds = stored(kinds, f"{job}-kinds")
+    again = shared.where("differ").join(kinds.where("n > 1").select("key", "part"), ["key", "part"], "left_semi")
+    same = shared.where("NOT differ").unionByName(again).select("node", "first", "last")
+    one = kinds.select("one.*")
+    closer = one.groupBy("node").agg(F.collect_list(F.struct(*[c for c in one.columns if c != "node"])).alias("runs"))
+    return same, stored(closer, f"{job}-open")
+
+
 def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     """What is left of each text of ``docs`` (``doc_id``, ``text``) without repeated strings.
 
@@ -113,19 +156,16 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("node"), "doc_id", "text").join(
         keys_side(others), (F.col("node") == F.col("copy")) & F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti"
     ).select("node", "text")
-    runs = stored(texts.mapInArrow(_runs, "node long, first long, last long, anchor long, run long"), "string-runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("x"), F.max("run").alias("y")).where("n > 1")
-    anchors = stored(anchors.select("anchor", (F.col("x") != F.col("y")).alias("differ")), "string-anchors")
-    shared = stored(runs.join(keys_side(anchors), "anchor"), "string-shared-runs")
-    kinds = shared.where("differ").groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("node", "first", "last")).alias("one"))
-    kinds = stored(kinds, "string-run-kinds")
-    same = shared.where("NOT differ").select("node", "first", "last")
-    same = same.unionByName(shared.join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select("node", "first", "last"))
-    sample = stored(kinds.groupBy("one.node").agg(F.collect_set(F.struct("one.first", "one.last")).alias("runs")), "string-open-runs")
-    strings = stored(texts.join(sample, "node").select("node", "text", "runs").mapInArrow(_strings, "node long, place long, string long"), "strings")
+    schema = "node long, first long, last long, key long, part long"
+    runs = stored(texts.mapInArrow(_runs, schema.replace("key", "lead long, key")), "string-runs")
+    same_runs, closer = _compared(runs, "string-runs")
+    blocks = stored(texts.join(closer, "node").select("node", "text", "runs").mapInArrow(_blocks, schema), "string-blocks")
+    same_blocks, closer = _compared(blocks, "string-blocks")
+    strings = texts.join(closer, "node").select("node", "text", "runs").mapInArrow(_strings, "node long, place long, string long")
+    strings = stored(strings, "strings")
     twice = strings.groupBy("string").count().where("count > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("node", F.col("place").alias("first"), F.col("place").alias("last"))
-    gone = same.unionByName(single).groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    gone = same_runs.unionByName(same_blocks).unionByName(single).groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     gone = stored(gone, "string-removals")
     schema = "node long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     cut = texts.join(gone, "node", "left").select("node", "text", "runs").mapInArrow(_cut, schema).dropDuplicates(["node"])
