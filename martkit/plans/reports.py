@@ -86,7 +86,8 @@ def revenue_by_state(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     out = joined.groupBy("state").agg(
         F.sum("orders").alias("order_count"),
         F.sum("rev").alias("rev"),
-        F.count_distinct("customer_id").alias("customers"),
+        # One row per customer by now, so no distinct count is needed.
+        F.count("customer_id").alias("customers"),
     )
     return out.select(
         "state",
@@ -166,7 +167,7 @@ def revenue_by_weekday(fact: DataFrame, dim_date: DataFrame | None) -> DataFrame
     out = joined.groupBy("year", "quarter", "day_of_week").agg(
         F.sum("rev").cast("double").alias("revenue"),
         F.sum("orders").alias("order_count"),
-        F.count_distinct("date").alias("days"),
+        F.count("date").alias("days"),
     )
     return out.select(
         F.col("year").cast("int"),
@@ -205,7 +206,7 @@ def signup_cohort_revenue(fact: DataFrame, dim_customers: DataFrame) -> DataFram
     ).agg(_rev().alias("rev"))
     cohorts = dim_customers.select("customer_id", month_key("signup_date").alias("cohort"))
     out = pre.join(cohorts, "customer_id").groupBy("cohort", "order_month").agg(
-        F.count_distinct("customer_id").alias("customers"), F.sum("rev").cast("double").alias("revenue")
+        F.count("customer_id").alias("customers"), F.sum("rev").cast("double").alias("revenue")
     )
     return out.select(
         F.col("cohort").cast("int"), F.col("order_month").cast("int"), F.col("customers").cast("bigint"), "revenue"
