@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.shingles import BASE, INVERSE, mixed, power, text_slices
-from martkit.llm.storage import keys_side, stored, table
+from martkit.llm.storage import keys_side, stored, stored_by, table
 
 LENGTH, ANCHOR, BLOCK = 200, 32, 24
 # An anchor is packed as 34 bits of its hash and 30 bits of its place, so ties take the first.
@@ -156,6 +156,8 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("node"), "doc_id", "text").join(
         keys_side(others), (F.col("node") == F.col("copy")) & F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti"
     ).select("node", "text")
+    # Texts meet their runs three times; in buckets they are moved once.
+    texts = stored_by(texts, "node", "string-texts-by-digest")
     schema = "node long, first long, last long, key long, part long"
     runs = stored(texts.mapInArrow(_runs, schema.replace("key", "lead long, key")), "string-runs")
     same_runs, closer = _compared(runs, "string-runs")

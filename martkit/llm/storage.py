@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, job: str) -> DataFrame:
+    """Like ``stored``, but hashed into buckets of ``key`` (as many as the session has shuffle
+    partitions), so that joins on ``key`` move only their other side."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{job.replace('-', '_')}_{uuid.uuid4().hex}"
+    written = df.repartition(buckets, key).write.format("parquet").option("compression", "zstd")
+    written.option("path", run_folder(spark, job)).bucketBy(buckets, key).saveAsTable(name)
+    return spark.table(name)
+
+
 def keys_side(keys: DataFrame) -> DataFrame:
     """Mark a stored table of keys for broadcast if its row count is within the bound; a
     larger one is joined by shuffling."""
