@@ -69,6 +69,12 @@ def month_key(d: Column | str) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
+def calendar_attributes(d: Column) -> dict[str, Column]:
+    """What reports group dates by, under the names the date dimension uses."""
+    numbers = {"year": F.year, "month": F.month, "day": F.dayofmonth, "quarter": F.quarter}
+    return {"date": d, **{name: part(d) for name, part in numbers.items()}, "day_of_week": F.date_format(d, "EEEE")}
+
+
 def date_from_key(k: Column | str) -> Column:
     """The date of an integer yyyyMMdd key."""
     k = _col(k).cast("bigint")

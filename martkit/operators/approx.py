@@ -7,6 +7,7 @@ parameter, not by the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # KLL sketch size: about 0.1% normalised rank error per quantile.
 KLL_K = 4000
+# Items that a frequency summary keeps: counts are within 0.03% of all rows.
+TRACKED_ITEMS = 10_000
 
 
 def distinct_customers_by_month(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -62,13 +65,17 @@ def line_total_quantiles(fact: DataFrame, dim_products: DataFrame, k: int = KLL_
     return quantiles_by(fact, "product_id", dim_products, "category", "line_total", (0.5, 0.9, 0.99), k)
 
 
-def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
-    """(item, count_estimate) for items whose row count is at least ``min_share`` of all rows.
+def frequent_items(df: DataFrame, item: str, min_share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """(item, count_estimate) for items that make up at least ``min_share`` of all rows.
 
-    Counts are exact: per-item counting combines map-side and spills within bounded memory, so
-    it needs no sketch, and exact counts meet any error bound. The total is one scalar."""
-    total = df.count()
-    counts = df.groupBy(item).agg(F.count("*").alias("count_estimate"))
-    return counts.where(F.col("count_estimate") >= F.lit(min_share * total)).select(
-        item, F.col("count_estimate").cast("bigint")
+    One summary of bounded size counts the rows and the ``tracked`` most frequent items. It never
+    counts an item too low, and too high by at most about ``3 / tracked`` of all rows, so
+    no frequent item is missed. Counts are exact while there are fewer distinct items."""
+    # Room for twice as many items as can reach the share, as some estimates are too high.
+    most = 2 * math.ceil(1 / min_share)
+    summary = df.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(`{item}`, {most}, {tracked})").alias("top"))
+    return (
+        summary.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(min_share) * F.col("n"))
+        .select(F.col("item").alias(item), F.col("count").alias("count_estimate"))
     )

@@ -9,26 +9,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import DEFAULT_DATE_LAYOUTS, date_key
+from martkit.functions.dates import DEFAULT_DATE_LAYOUTS, calendar_attributes, date_key
 from martkit.operators.cleaning import clean_customers, clean_orders, clean_products
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 
 
 def build_dim_date(orders: DataFrame) -> DataFrame:
-    """One row per distinct order date: (date_key, date, year, month, day, quarter,
-    day_of_week). Only dates seen in orders; the weekday is the full English name."""
-    d = F.col("date")
-    dates = orders.select(F.col("order_date").alias("date")).distinct()
-    return dates.select(
-        date_key(d).alias("date_key"),
-        d,
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        F.quarter(d).alias("quarter"),
-        F.date_format(d, "EEEE").alias("day_of_week"),
-    )
+    """The calendar of the orders: one row for each date on which any was placed, with its key
+    and calendar attributes (the weekday is the full English name)."""
+    days = orders.groupBy("order_date").agg(date_key("order_date").alias("date_key"))
+    return days.select("date_key", *[c.alias(name) for name, c in calendar_attributes(F.col("order_date")).items()])
 
 
 def build_fact_orders(orders: DataFrame) -> DataFrame:

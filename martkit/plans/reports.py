@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import date_from_key, month_key
+from martkit.functions.dates import calendar_attributes, date_from_key, month_key
 from martkit.functions.money import cents, ratio_half_up
 
 
@@ -48,14 +48,7 @@ def _with_dates(pre: DataFrame, dim_date: DataFrame | None, *cols: str) -> DataF
     attributes spares a second pass over the facts."""
     if dim_date is not None:
         return pre.join(_dates(dim_date, *cols), "date_key")
-    d = date_from_key("date_key")
-    attrs = {
-        "date": d,
-        "year": F.year(d),
-        "month": F.month(d),
-        "quarter": F.quarter(d),
-        "day_of_week": F.date_format(d, "EEEE"),
-    }
+    attrs = calendar_attributes(date_from_key("date_key"))
     return pre.where(F.col("date_key").isNotNull()).withColumns({c: attrs[c] for c in cols})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.contracts import STAR, STAR_BY_NAME, TableContract
-from martkit.operators.merge import ACTION, MergeKeyError, action_counts, align_to, insert_new, upsert
+from martkit.operators.merge import ACTION, MergeKeyError, action_counts, insert_new, upsert
 from martkit.operators.star import STAR_TABLES
 from martkit.sources.staging import typed_select
 
@@ -121,16 +121,16 @@ def merge_into(warehouse: Warehouse, table: str, source: DataFrame, load_ts: dat
     contract = STAR_BY_NAME[table]
     target = warehouse.read(table)
     obs = Observation(f"merge_{table}_{uuid.uuid4().hex[:8]}")
-    if table == "dim_date" and warehouse.owns(table):
-        # Insert-only: append the new dates to the table's own files; nothing is rewritten.
-        new = align_to(source, target, target.columns).join(target.select(contract.key), contract.key, "left_anti")
+    if table == "dim_date":
+        # Insert-only: new dates are appended to the table's own files. Files of an earlier load
+        # that lie elsewhere stay as they are; the table moves to a copy of them first.
+        if not warehouse.owns(table):
+            warehouse.commit(table, target)
+            target = warehouse.read(table)
+        new = insert_new(target, source, contract.key).where(F.col(ACTION) == "insert")
         warehouse.append(table, new.observe(obs, F.count("*").alias("inserted")))
         return int(obs.get["inserted"]), 0
-    if table == "dim_date":
-        # The table sits on files this warehouse does not own: write a new version instead.
-        merged = insert_new(target, source, contract.key)
-    else:
-        merged = upsert(target, source, contract.key, contract.attributes, load_ts, contract.audit_column)
+    merged = upsert(target, source, contract.key, contract.attributes, load_ts, contract.audit_column)
     warehouse.commit(table, merged.observe(obs, *action_counts()).drop(ACTION))
     m = obs.get
     return int(m["inserted"]), int(m["updated"])

@@ -18,12 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder, from the session's ``spark.checkpoint.dir`` setting.
 
     A local-mode session without the setting (a single machine, whose disk is the only one)
-    gets a fresh temporary folder, recorded in the setting for the rest of the session. On a
+    gets a fresh temporary folder as its checkpoint folder for the rest of the session. On a
     cluster the setting is required: executors must all see the folder."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder and spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="martkit-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; name a shared folder for job output and checkpoints"

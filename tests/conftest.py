@@ -26,7 +26,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests name their own shared folder only where the session has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martkit-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-tests-"))
     yield session
 
 

@@ -41,19 +41,19 @@ def test_date_key(spark):
     assert df.select(date_key("d")).first()[0] == 20240115
 
 
-def test_customers_dedup_keeps_one_row_per_id(spark):
-    raw = spark.createDataFrame(
-        [("C1", "A", "B", "a@x.com", "CA", "2024-01-01", T0, "f"), ("C1", "A", "B", "a@x.com", "CA", "2024-01-01", T0, "f"),
-         ("C2", "C", "D", "b@x.com", "TX", "2024-01-02", T0, "f")],
-        RAW_CUSTOMERS_SCHEMA,
-    )
-    assert cleaning.clean_customers(raw).count() == 2
+def test_every_customer_has_one_row_whatever_was_sent(spark):
+    sent = [(f"N{i % 7}", f"First{i % 2}", "Last", None, None, None, T0 + dt.timedelta(hours=i // 7), f"drop-{i}") for i in range(30)]
+    got = cleaning.clean_customers(spark.createDataFrame(sent, RAW_CUSTOMERS_SCHEMA)).collect()
+    # The last copies of N0 and N1 are the 29th and 30th rows sent.
+    assert {r["customer_id"]: r["first_name"] for r in got} == {f"N{i % 7}": f"First{i % 2}" for i in range(30)}
+    assert len(got) == 7
 
 
-def test_missing_email_keeps_row_and_flags_it(spark):
-    raw = spark.createDataFrame([("C1", None, None, None, None, "2024-01-01", T0, "f")], RAW_CUSTOMERS_SCHEMA)
-    rows = cleaning.clean_customers(raw).collect()
-    assert len(rows) == 1 and rows[0]["has_valid_email"] is False
+def test_email_flag_tells_whether_one_was_sent(spark):
+    emails = {"N1": "kim@example.org", "N2": None, "N3": "no at sign"}
+    raw = spark.createDataFrame([(k, "Kim", "Lee", e, "WA", None, T0, "drop") for k, e in emails.items()], RAW_CUSTOMERS_SCHEMA)
+    got = {r["customer_id"]: r["has_valid_email"] for r in cleaning.clean_customers(raw).collect()}
+    assert got == {k: e is not None for k, e in emails.items()}
 
 
 def test_latest_landing_wins_then_smaller_file(spark):
@@ -97,13 +97,12 @@ def test_missing_quantity_is_imputed_and_flagged(spark):
     assert (r["quantity"], r["quantity_was_imputed"], r["line_total"]) == (1, True, 10.0)
 
 
-def test_typed_input_is_accepted(spark):
-    df = spark.createDataFrame(
-        [("O1", "C1", "P1", None, "2024-01-01", 10.0)],
-        "order_id string, customer_id string, product_id string, quantity int, order_date string, unit_price_at_order double",
-    )
-    r = cleaning.clean_orders(df).first()
-    assert (r["quantity"], r["quantity_was_imputed"], r["line_total"]) == (1, True, 10.0)
+def test_columns_that_are_typed_already_clean_like_text(spark):
+    rows = [("O7", "N1", "G4", "6", "03/09/2022", "1.25"), ("O8", "N2", "G4", None, "09-03-2022", "0.40")]
+    text = spark.createDataFrame([(*r, T0, "drop") for r in rows], RAW_ORDERS_SCHEMA)
+    typed = text.withColumns({"quantity": F.col("quantity").cast("int"), "unit_price_at_order": F.col("unit_price_at_order").cast("double")})
+    assert sorted(cleaning.clean_orders(typed).collect()) == sorted(cleaning.clean_orders(text).collect())
+    assert sorted(r["line_total"] for r in cleaning.clean_orders(typed).collect()) == [0.4, 7.5]
 
 
 @pytest.mark.parametrize("quantity", ["abc", "2.0"])
