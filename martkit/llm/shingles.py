@@ -91,6 +91,16 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Like ``shingle_hashes``, in the same time for every ``size``; the hashes are others."""
+    n = len(words)
+    if n < size:
+        return np.empty(0, np.uint64)
+    total = np.zeros(n + 1, np.uint64)
+    np.add.accumulate(words * power(BASE, n), out=total[1:])
+    return mixed((total[size:] - total[:-size]) * power(INVERSE, n)[: n - size + 1])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values

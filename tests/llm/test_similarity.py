@@ -125,6 +125,26 @@ def test_repeated_paragraphs(spark):
     assert rp.repeated_paragraphs(table.limit(0)).count() == 0
 
 
+def test_repeated_passages_within_other_text(spark):
+    r = random.Random(4)
+    text = lambda n: " ".join(f"aé{r.randrange(5000)}" for _ in range(n))
+    wrap = lambda t, n: "\n".join(" ".join(t.split()[i : i + n]) for i in range(0, len(t.split()), n))
+    passage, short, wrapped = text(50), text(49), text(40)
+    a, b, c, d = text(90), text(70), text(30), text(60)
+    docs = [(1, f"{a} {passage} {b}\n{short} {text(60)}"), (2, f"top\n{c} {passage.replace('a', 'A')} {d}"), (3, f"{text(80)} {short} {text(60)}")]
+    docs += [(4, wrap(f"{text(30)} {passage} {text(33)}", 9)), (5, wrapped), (6, wrap(wrapped, 12)), (7, f"{text(9)} " * 30)]
+    docs += [(2, text(150))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = rp.repeated_text(table).collect()
+    texts = dict(docs[:-1])
+    got = sorted((x["doc_id"], x["kept"], " ".join(texts[x["doc_id"]][x["start"] : x["stop"]].lower().split())) for x in rows if x["doc_id"] != 7)
+    assert got == [(1, True, passage.lower()), (2, False, passage.lower()), (4, False, passage.lower()), (5, True, wrapped), (6, False, wrapped)]
+    assert len({x["class_id"] for x in rows if x["doc_id"] < 5}) == 1
+    assert {x["doc_id"]: x["place"] for x in rows if x["doc_id"] in (1, 2, 6)} == {1: 0, 2: 1, 6: 0}
+    left = [x["text"] for x in rp.without_repeated_paragraphs(table).orderBy("doc_id").collect()]
+    assert docs[0][1] in left and f"top\n{c} {d}" in left and docs[-1][1] in left and "" in left
+
+
 def test_bands_find_nearly_all_similar_paragraphs(spark):
     texts = [t for t in near_copies(11, 60, 8) if len(t.split()) >= rp.LEAST_WORDS]
     want = classes({i: shingles(t, 5) for i, t in enumerate(texts)}, 80)
