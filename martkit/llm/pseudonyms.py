@@ -16,6 +16,11 @@ ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Cards as they are usually written, from each place where one can begin. They can stand next to
+# other numbers, so they must begin like those of the card issuers.
+_GROUPS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3), (6, 10), (8, 8)]
+_WRITTEN = "|".join([r"\d{13,19}", *["[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in _GROUPS]])
+USUAL_CARD = rf"(?<![\w.])(?=[3-6]|2[2-7])(?=({_WRITTEN})(?!\w))"
 PHONE = r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SOCIAL_SECURITY = r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 IPV4 = rf"(?<![\w.-]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w-]|\.\d)"
@@ -91,12 +96,32 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(permute_text(name, key), F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def _check_digit(body: Column) -> Column:
+    return ((F.lit(10) - _luhn_sum(body) % 10) % 10).cast("string")
+
+
+def _card_body(value: Column) -> Column:
+    return F.substring(value, F.lit(1), F.length(value) - 1)
+
+
+def _cards(text: Column) -> Column:
+    """A pattern for the valid card numbers of a text, NULL if it has none: those in a usual form,
+    and other runs of digits that hold none of these."""
+
+    def valid(pattern: str, group: int) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
+        return F.filter(found, lambda v: _check_digit(_card_body(v)) == F.right(v, F.lit(1)))
+
+    usual = valid(USUAL_CARD, 1)
+    other = F.filter(valid(CARD, 0), lambda v: ~F.exists(usual, lambda u: F.contains(v, u)))
+    either = F.array_join(F.concat(usual, other), "|")
+    digits = text.rlike(r"\d(?:[ -]?\d){12}")
+    return F.when(digits & (either != ""), F.concat(F.lit(r"(?<![\w.])(?:"), either, F.lit(r")(?!\w)")))
+
+
 def _card(value: Column, key: str) -> Column:
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
-    check = (F.lit(10) - _luhn_sum(body) % 10) % 10
-    valid = check.cast("string") == F.right(value, F.lit(1))
-    new = permute_text(body, key)
-    return F.when(valid, F.concat(new, ((F.lit(10) - _luhn_sum(new) % 10) % 10).cast("string"))).otherwise(value)
+    new = permute_text(_card_body(value), key)
+    return F.concat(new, _check_digit(new))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -122,7 +147,7 @@ def _date(layout: str):
 
 KINDS = [
     ("email", EMAIL, _email),
-    ("card", CARD, _card),
+    ("card", _cards, _card),
     ("phone", PHONE, _phone),
     ("social_security", SOCIAL_SECURITY, permute_text),
     ("ipv4", IPV4, _ipv4),
@@ -144,8 +169,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     NULL stays NULL with 0 replaced; texts of any length are read whole. Keep ``key`` secret."""
     out = docs.drop("n_replaced").withColumn("n_replaced", F.lit(0))
     for _, pattern, permuted in KINDS:
-        found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
-        has = F.col(text).rlike(pattern)
+        if callable(pattern):
+            out = out.withColumn("_pattern", pattern(F.col(text)))
+            pattern = F.col("_pattern")
+        else:
+            pattern = F.lit(pattern)
+        found = F.regexp_extract_all(F.col(text), pattern, F.lit(0))
+        has = F.rlike(F.col(text), pattern)
         out = out.withColumn("_old", F.when(has, found))
         out = out.withColumn("_new", F.transform("_old", _with_key(permuted, key)))
         parts = F.split(F.col(text), pattern, -1)
@@ -156,7 +186,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
                 text: F.when(F.col("_old").isNotNull(), rebuilt).otherwise(F.col(text)),
                 "n_replaced": F.col("n_replaced") + F.when(F.col("_old").isNotNull(), changed).otherwise(0),
             }
-        ).drop("_old", "_new")
+        ).drop("_old", "_new", "_pattern")
     return out
 
 

@@ -103,6 +103,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "10.0.256.1" in got[1]["text"] and "v1.2.3.4.5" in got[1]["text"] and "1987-02-30" in got[2]["text"]
 
 
+def test_cards_next_to_other_numbers(spark):
+    card, other = "4111 1111 1111 1111", "3782 822463 10005"  # made-up numbers with right check digits
+    texts = [f"{card} 123", f"12 {card.replace(' ', '')}", f"2024-01-05 {card}", f"1234 {card} {other}", f"{card}-123", card]
+    texts += ["1995 1996 1997 1998 1999 2000 2001 2002 2003 2004", "4111 1111 1111 1112 123"]
+    rows = pseudonymise_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k")
+    got = {r["doc_id"]: r for r in rows}
+    new = got[5]["text"]
+    assert new != card and got[0]["text"] == f"{new} 123" and got[4]["text"] == f"{new}-123"
+    assert got[1]["text"].startswith("12 ") and card.replace(" ", "") not in got[1]["text"]
+    assert got[2]["text"].endswith(new) and "2024-01-05" not in got[2]["text"]
+    assert got[3]["text"].startswith(f"1234 {new} ") and other not in got[3]["text"]
+    assert [got[i]["n_replaced"] for i in range(8)] == [1, 1, 2, 2, 1, 1, 0, 0]
+    assert [got[i]["text"] for i in (6, 7)] == texts[6:]
+
+
 def pseudonymise_rows(docs, key):
     return pseudonyms.pseudonymise(docs, key).collect()
 
