@@ -38,7 +38,8 @@ def block_vectors(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     out = np.zeros((len(page), INPUT), np.float32)
     for row, (path, text) in zip(out, page):
         for name in path:
-            row[_bucket(name, PATH_SIZE)] = 1
+            # Names that share one place, such as <button> and <ul>, differ in the other.
+            row[_bucket(name, PATH_SIZE)] = row[_bucket(name[::-1], PATH_SIZE)] = 1
         words = text.encode().split()
         counts = np.bincount([zlib.crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE:-3] = counts / np.sqrt(counts @ counts)
@@ -147,7 +148,7 @@ def label_pages(pages: list[np.ndarray], w: Weights) -> list[np.ndarray]:
 def extract_main_text(pages: DataFrame, w: Weights | None = None) -> DataFrame:
     """Return ``pages`` with ``main_text`` (string), the main text of column ``html``, replacing a
     column of that name: its blocks joined by line breaks. Menus, headers, footers, sidebars,
-    notices, adverts, forms, scripts and comments are left out. A page that is NULL, empty or
+    notices, adverts, controls, scripts and comments are left out. A page that is NULL, empty or
     without main text gives an empty string. Pages of any length are read whole."""
     w = trained() if w is None else w
 

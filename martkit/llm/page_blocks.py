@@ -6,7 +6,7 @@ import html
 import re
 
 # Content of these elements is never running text.
-_UNSEEN = "script|style|noscript|template|textarea|select|option|button|svg|iframe|object|title|form"
+_UNSEEN = "script|style|noscript|template|textarea|svg|iframe|title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
@@ -21,7 +21,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr link meta param source track".split())
 # An open element of these ends where the next of its kind begins.
-UNCLOSED = frozenset("p li dt dd tr td th".split())
+UNCLOSED = frozenset("p li dt dd tr td th option".split())
+# A paragraph goes on after these.
+CONTROLS = frozenset("button select datalist optgroup option object".split())
 
 
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
@@ -54,7 +56,7 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
                 while stack.pop()[0] != tag:
                     pass
             continue
-        if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in UNCLOSED):
+        if stack and (stack[-1][0] == "p" and tag not in CONTROLS or stack[-1][0] == tag and tag in UNCLOSED):
             stack.pop()
         names = [p for m in _NAMES.finditer(token[4]) for p in _PART.findall((m[1] or m[2] or m[3] or "").lower())]
         stack.append((tag, (f"<{tag}>", *names)))

@@ -20,6 +20,9 @@ ADVERTS = ["div class=ad", "div class=advert", "div class=sponsored", "aside cla
 SIDES = ["aside", "div class=sidebar", "div id=sidebar", "div class=widget", "div class=related", "div class='share social'", "section class=recommended"]
 COMMENTS = ["section id=comments", "div class=comments", "ol class='comment-list'", "div id=disqus", "div class='comment reply'", "div class=reviews"]
 ENDS = ["footer", "div id=footer", "div class='site-footer'", "div class=copyright", "div class=legal"]
+FORMS = ["form", "form id=form", "form method=post", "form class=page-form"]
+CONTROLS = ["button", "form class=search><button", "form class=login><p", "object", "select><option"]
+LISTS = ["select", "datalist", "form><select", "datalist id=list"]
 SYLLABLES = "ba do ri ne ku la mo si ta ve an er on st un el".split()
 
 
@@ -52,7 +55,16 @@ def page(r: np.random.Generator) -> tuple[str, list[bool]]:
     def maybe(chance: float, *args) -> str:
         return part(*args) if r.random() < chance else ""
 
-    before = maybe(0.5, TOPS, 4, 12) + maybe(0.8, MENUS, 12, 4) + maybe(0.3, NOTICES, 3, 40) + maybe(0.5, ADVERTS, 3, 30)
+    def controls() -> str:
+        """Buttons and small forms, or a list of options without end tags."""
+        if r.random() < 0.6:
+            return "".join(text(False, pick(CONTROLS), 1, 8) for _ in range(r.integers(1, 4)))
+        options = r.integers(1, 12)
+        labels.extend([False] * options)
+        return _wrapped(pick(LISTS), "".join(f"<option>{words(1, 4)}" for _ in range(options)))
+
+    before = controls() if r.random() < 0.2 else ""
+    before += maybe(0.5, TOPS, 4, 12) + maybe(0.8, MENUS, 12, 4) + maybe(0.3, NOTICES, 3, 40) + maybe(0.5, ADVERTS, 3, 30)
     side = maybe(0.3, SIDES, 8, 25)
     body = text(True, "h1", 2, 15) if r.random() < 0.8 else ""
     for _ in range(r.integers(1, 14 if r.random() < 0.9 else 70)):
@@ -61,9 +73,12 @@ def page(r: np.random.Generator) -> tuple[str, list[bool]]:
             labels.extend([True] * times)
             body += f"<p>{words(1, 6)}</p>" * times
         body += text(True, pick(TEXT), 1, 90) + maybe(0.06, ADVERTS, 3, 30) + maybe(0.03, SIDES + NOTICES, 4, 25)
+        body += controls() if r.random() < 0.03 else ""
     main = _wrapped(pick(MAIN if r.random() < 0.9 else PLAIN), body)
     after = maybe(0.35, SIDES, 8, 25) + maybe(0.4, COMMENTS, 8, 70) + maybe(0.2, ADVERTS, 3, 30) + maybe(0.8, ENDS, 5, 25)
     whole = before + side + main + after
     for _ in range(r.integers(0, 3)):
         whole = _wrapped(pick(PLAIN), whole)
+    if r.random() < 0.2:  # one form around the whole page, with or without its end
+        whole = _wrapped(pick(FORMS), whole) if r.random() < 0.7 else f"<{pick(FORMS)}>{whole}"
     return f"<html><body>{whole}</body></html>", labels

@@ -15,6 +15,7 @@ def test_blocks_follow_the_markup():
         (("<div>", "post", "body", "<p>"), "One two & three"),
         (("<div>", "post", "body", "<p>"), "four"),
         (("<div>", "post", "body", "<p>"), "five"),
+        (("<form>",), "search"),
         ((), "last"),
         (("<li>",), "item"),
     ]
@@ -22,6 +23,23 @@ def test_blocks_follow_the_markup():
     assert blocks("a &lt;b&gt; < c") == [((), "a <b> < c")]
 
 
+def test_text_in_and_after_forms_stays(spark):
+    """Made-up pages whose article stands in a form, or after one or a list without end tags."""
+    r = np.random.default_rng(5)
+    words = lambda n: " ".join("".join(r.choice(training_pages.SYLLABLES, 3)) for _ in range(n))
+    text = [words(6), words(40), words(55), words(30)]
+    article = f"<div class=content><h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:]) + "</div>"
+    menu, end = "<nav><a href=x>ba do</a></nav>", "<footer>ri ne</footer>"
+    pages = [
+        f"<body><form id=form method=post>{menu}{article}{end}</form></body>",
+        f"<body>{menu}<form>{article}{end}</body>",
+        f"<body>{menu}<datalist id=list><option>ku<option>la mo</datalist>{article}{end}</body>",
+        f"<body>{menu}<form class=search><button>ku</button></form>{article}{end}</body>",
+    ]
+    got = main_text.extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"))
+    assert [x["main_text"] for x in got.orderBy("page_id").collect()] == ["\n".join(text)] * len(pages)
+
+
 def test_labeller_on_unseen_pages(spark):
     r = np.random.default_rng(77)
     made = [training_pages.page(r) for _ in range(300)]
