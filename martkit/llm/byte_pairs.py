@@ -13,9 +13,11 @@ import regex
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space after another character always begins a new piece, so texts may be cut there.
 SAFE_CUT = regex.compile(r"(?<=\S)\s")
+# Without this, every space begins a new piece.
+SPACE_AFTER_SPACE = regex.compile(r"\s ")
 
 PASSAGE_CHARS = 1_000_000
-KNOWN_PIECES = 500_000
+KNOWN_WORDS = 1_000_000
 # Longer pieces are merged one by one instead of in a matrix with others.
 MATRIX_BYTES = 128
 NO_RANK = np.int32(2**31 - 1)
@@ -75,25 +77,35 @@ class PairRanks:
 
 class BytePairs:
     """Encodes texts by the ranks of ``tokens``, and decodes ids. Ids are kept as little-endian
-    unsigned 32-bit integers. Pieces met before are remembered, up to a bound."""
+    unsigned 32-bit integers. Words met before are remembered, up to a bound."""
 
     def __init__(self, tokens: tuple[bytes, ...]) -> None:
         self.tokens, self.pairs = tokens, PairRanks(tokens)
         self.pad = len(tokens)
         single = {token[0]: i for i, token in enumerate(tokens) if len(token) == 1}
         self.of_byte = np.array([single[b] for b in range(256)], np.int32)
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         out: list[list[bytes]] = [[] for _ in texts]
         for group in _passages(texts):
-            split = [(i, SPLIT.findall(passage)) for i, passage in group]
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-            new = set().union(*(pieces for _, pieces in split)).difference(self.known)
-            self.known.update(self._encode_pieces(list(new)))
-            for i, pieces in split:
-                out[i].append(b"".join(map(self.known.__getitem__, pieces)))
+            # Each passage is a start, cut into pieces, and words that follow a space.
+            split = []
+            for i, passage in group:
+                start, *words = [passage] if SPACE_AFTER_SPACE.search(passage) else passage.split(" ")
+                split.append((i, SPLIT.findall(start), words))
+            if len(self.pieces) + len(self.words) > KNOWN_WORDS:
+                self.pieces.clear()
+                self.words.clear()
+            words = list(set().union(*(words for _, _, words in split)).difference(self.words))
+            cut = [SPLIT.findall(" " + word) for word in words]
+            new = set().union(*cut, *(pieces for _, pieces, _ in split)).difference(self.pieces)
+            self.pieces.update(self._encode_pieces(list(new)))
+            piece = self.pieces.__getitem__
+            self.words.update(zip(words, [b"".join(map(piece, pieces)) for pieces in cut]))
+            for i, pieces, words in split:
+                out[i] += [*map(piece, pieces), b"".join(map(self.words.__getitem__, words))]
         return [b"".join(parts) for parts in out]
 
     def decode(self, ids: bytes) -> bytes:
@@ -109,14 +121,14 @@ class BytePairs:
         while most <= MATRIX_BYTES:
             bucket = np.flatnonzero((sizes <= most) & (sizes > (most // 2 if most > 4 else 0)))
             if bucket.size:
-                width = int(sizes[bucket].max())
-                flat = np.frombuffer(b"".join(raw[i].ljust(width, b"\0") for i in bucket), np.uint8)
-                ids = self.of_byte[flat.reshape(-1, width)]
-                ids[np.arange(width) >= sizes[bucket, None]] = self.pad
+                own = bucket.tolist()
+                filled = np.arange(sizes[bucket].max()) < sizes[bucket, None]
+                ids = np.full(filled.shape, self.pad, np.int32)
+                ids[filled] = self.of_byte[np.frombuffer(b"".join([raw[i] for i in own]), np.uint8)]
                 ids = self._merge(ids)
-                lengths = (ids != self.pad).sum(axis=1)
-                for i, row, n in zip(bucket, ids.astype("<u4"), lengths):
-                    yield pieces[i], row[:n].tobytes()
+                filled = ids != self.pad
+                packed, ends = ids[filled].astype("<u4").tobytes(), (4 * filled.sum(axis=1).cumsum()).tolist()
+                yield from zip([pieces[i] for i in own], [packed[start:end] for start, end in zip([0, *ends], ends)])
             most *= 2
         for i in np.flatnonzero(sizes > MATRIX_BYTES):
             yield pieces[i], self._merge_long(self.of_byte[np.frombuffer(raw[i], np.uint8)]).astype("<u4").tobytes()

@@ -2,6 +2,7 @@
 
 import base64
 import os
+from itertools import product
 
 import pytest
 import tiktoken
@@ -60,11 +61,10 @@ def test_any_text_matches_the_library_and_comes_back(vocabulary, library, texts)
 
 
 def test_long_texts_are_cut_where_pieces_end(vocabulary, library, monkeypatch):
-    text = "They're  on 3 boats;\n\n  it's  fine " * 40
-    whole = library.encode_ordinary(text)
-    for chars in (1, 7, 50):
+    for chars, text in product((1, 7, 50), ("They're  on 3 boats;\n\n  it's  fine " * 40, " It's one\nof 30\tlines, " * 50)):
+        whole = library.encode_ordinary(text)
         monkeypatch.setattr(byte_pairs, "PASSAGE_CHARS", chars)
-        monkeypatch.setattr(byte_pairs, "KNOWN_PIECES", 3)
+        monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
         assert ids_of(byte_pairs.BytePairs(vocabulary).encode([text])[0]) == whole
 
 
