@@ -7,17 +7,21 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # How texts are cut into pieces before bytes are merged; no token crosses such a cut.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space after another character always begins a new piece, so texts may be cut there.
 SAFE_CUT = regex.compile(r"(?<=\S)\s")
-# Without this, every space begins a new piece.
-SPACE_AFTER_SPACE = regex.compile(r"\s ")
+# White space beside a space. Texts without it are cut at every space.
+WIDE_SPACE = r"[\pZ\t-\r\x{85}] | [\pZ\t-\r\x{85}]"
 
+# Text handled at a time.
+SLICE_BYTES = 8_000_000
 PASSAGE_CHARS = 1_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_PIECES = 500_000
 # Longer pieces are merged one by one instead of in a matrix with others.
 MATRIX_BYTES = 128
 NO_RANK = np.int32(2**31 - 1)
@@ -75,43 +79,80 @@ class PairRanks:
         return out
 
 
+def _joined(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Binary values joined one after the other, so many at a time as ``counts`` says."""
+    ends = np.concatenate(([0], np.cumsum(counts)))
+    if not len(values):
+        return pa.array([b""] * len(counts), pa.binary())
+    starts = np.frombuffer(values.buffers()[1], np.int32)[values.offset + ends]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(starts), values.buffers()[2]])
+
+
 class BytePairs:
     """Encodes texts by the ranks of ``tokens``, and decodes ids. Ids are kept as little-endian
-    unsigned 32-bit integers. Words met before are remembered, up to a bound."""
+    unsigned 32-bit integers. Every different word of a batch is encoded once."""
 
     def __init__(self, tokens: tuple[bytes, ...]) -> None:
-        self.tokens, self.pairs = tokens, PairRanks(tokens)
+        self.tokens, self.pairs = pa.array(tokens, pa.binary()), PairRanks(tokens)
         self.pad = len(tokens)
         single = {token[0]: i for i, token in enumerate(tokens) if len(token) == 1}
         self.of_byte = np.array([single[b] for b in range(256)], np.int32)
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out: list[list[bytes]] = [[] for _ in texts]
-        for group in _passages(texts):
-            # Each passage is a start, cut into pieces, and words that follow a space.
-            split = []
-            for i, passage in group:
-                start, *words = [passage] if SPACE_AFTER_SPACE.search(passage) else passage.split(" ")
-                split.append((i, SPLIT.findall(start), words))
-            if len(self.pieces) + len(self.words) > KNOWN_WORDS:
-                self.pieces.clear()
-                self.words.clear()
-            words = list(set().union(*(words for _, _, words in split)).difference(self.words))
-            cut = [SPLIT.findall(" " + word) for word in words]
-            new = set().union(*cut, *(pieces for _, pieces, _ in split)).difference(self.pieces)
-            self.pieces.update(self._encode_pieces(list(new)))
-            piece = self.pieces.__getitem__
-            self.words.update(zip(words, [b"".join(map(piece, pieces)) for pieces in cut]))
-            for i, pieces, words in split:
-                out[i] += [*map(piece, pieces), b"".join(map(self.words.__getitem__, words))]
-        return [b"".join(parts) for parts in out]
-
-    def decode(self, ids: bytes) -> bytes:
-        numbers = np.frombuffer(ids, "<u4")
-        blocks = (numbers[i : i + PASSAGE_CHARS].tolist() for i in range(0, len(numbers), PASSAGE_CHARS))
-        return b"".join(b"".join(map(self.tokens.__getitem__, block)) for block in blocks)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as binary; none for NULL."""
+        texts = texts.fill_null("")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode(texts[start:end]) for start, end in zip(cuts, cuts[1:])])
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        wide = pc.match_substring_regex(texts, WIDE_SPACE).to_numpy(zero_copy_only=False)
+        order = np.argsort(wide, kind="stable")
+        done = [self._encode_words(texts.filter(pa.array(~wide))), self._encode_any(texts.filter(pa.array(wide)))]
+        return pa.concat_arrays(done).take(pa.array(np.argsort(order)))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each row of ids; NULL stays NULL."""
+        filled = ids.fill_null(b"")
+        numbers = np.frombuffer(b"".join(filled.to_pylist()), "<u4")
+        texts = _joined(self.tokens.take(pa.array(numbers)), pc.binary_length(filled).to_numpy() // 4)
+        return pc.if_else(ids.is_null(), None, texts) if ids.null_count else texts
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
+        """Texts in which every space begins a new piece."""
+        split = pc.split_pattern(texts, " ")
+        counts = pc.list_value_length(split).to_numpy()
+        follows = np.ones(counts.sum(), bool)
+        follows[np.cumsum(counts) - counts] = False
+        words = pc.binary_join_element_wise(pc.if_else(pa.array(follows), " ", ""), split.flatten(), "").dictionary_encode()
+        # Words after a space can be cut into pieces in one go; those that begin a text cannot.
+        after = pc.starts_with(words.dictionary, " ")
+        spaced, first = words.dictionary.filter(after), words.dictionary.filter(pc.invert(after)).to_pylist()
+        pieces = SPLIT.findall("".join(spaced.to_pylist()))
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        word = np.searchsorted(np.cumsum(pc.utf8_length(spaced).to_numpy()), ends)
+        cut = [SPLIT.findall(text) for text in first]
+        ids = self._ids(pieces + [piece for own in cut for piece in own])
+        ids = _joined(ids, np.concatenate((np.bincount(word, minlength=len(spaced)), [len(own) for own in cut])).astype(np.int64))
+        place = np.argsort(np.argsort(~after.to_numpy(zero_copy_only=False), kind="stable"))
+        return _joined(ids.take(pa.array(place[words.indices.to_numpy()])), counts)
+
+    def _encode_any(self, texts: pa.Array) -> pa.Array:
+        """Any texts, cut into pieces a few passages at a time."""
+        done, owners = [pa.array([], pa.binary())], []
+        for group in _passages(texts.to_pylist()):
+            cut = [SPLIT.findall(passage) for _, passage in group]
+            ids = self._ids([piece for own in cut for piece in own])
+            done.append(_joined(ids, np.fromiter(map(len, cut), np.int64, len(cut))))
+            owners += [i for i, _ in group]
+        return _joined(pa.concat_arrays(done), np.bincount(np.array(owners, np.int64), minlength=len(texts)))
+
+    def _ids(self, pieces: list[str]) -> pa.Array:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        self.known.update(self._encode_pieces(list(set(pieces).difference(self.known))))
+        return pa.array(list(map(self.known.__getitem__, pieces)), pa.binary())
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         """Pieces of up to 4, 8, 16 ... bytes share a matrix, padded to the longest."""
@@ -194,13 +235,13 @@ class BytePairs:
         return ids[stays], np.flatnonzero(stays)
 
 
-def _passages(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+def _passages(texts: list[str]) -> Iterator[list[tuple[int, str]]]:
     """Groups of (text number, passage) of about a million characters; a long text is cut where
     pieces end anyway."""
     group, chars = [], 0
     for i, text in enumerate(texts):
         start = 0
-        while text and start < len(text):
+        while start < len(text):
             cut = SAFE_CUT.search(text, start + PASSAGE_CHARS)
             end = cut.start() if cut else len(text)
             group.append((i, text[start:end]))

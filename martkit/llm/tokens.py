@@ -21,7 +21,7 @@ def encode(text: Column | str, tokens: tuple[bytes, ...]) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(byte_pairs(tokens).encode(texts.to_pylist()), pa.binary())
+        return byte_pairs(tokens).encode(texts)
 
     return ids(text)
 
@@ -32,8 +32,7 @@ def decode(ids: Column | str, tokens: tuple[bytes, ...]) -> Column:
 
     @F.arrow_udf("binary")
     def texts(ids: pa.Array) -> pa.Array:
-        codes = byte_pairs(tokens)
-        return pa.array([None if i is None else codes.decode(i) for i in ids.to_pylist()], pa.binary())
+        return byte_pairs(tokens).decode(ids)
 
     return texts(ids)
 

@@ -4,6 +4,7 @@ import base64
 import os
 from itertools import product
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -26,6 +27,10 @@ def library(vocabulary):
     return tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded(pairs: byte_pairs.BytePairs, texts: list[str | None]) -> list[list[int]]:
+    return [ids_of(ids) for ids in pairs.encode(pa.array(texts, pa.string())).to_pylist()]
+
+
 def ids_of(encoded: bytes) -> list[int]:
     return [int.from_bytes(encoded[i : i + 4], "little") for i in range(0, len(encoded), 4)]
 
@@ -47,25 +52,24 @@ ODD_TEXTS = [
 
 
 def test_odd_texts_match_the_library(vocabulary, library):
-    got = byte_pairs.BytePairs(vocabulary).encode([*ODD_TEXTS, None])
-    assert [ids_of(g) for g in got] == [library.encode_ordinary(t) for t in ODD_TEXTS] + [[]]
+    got = encoded(byte_pairs.BytePairs(vocabulary), [*ODD_TEXTS, None])
+    assert got == [library.encode_ordinary(t) for t in ODD_TEXTS] + [[]]
 
 
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.text(st.sampled_from("aeinrst' 19\n.,éж中") | st.characters(codec="utf-8"), max_size=200), max_size=5))
 def test_any_text_matches_the_library_and_comes_back(vocabulary, library, texts):
     pairs = byte_pairs.byte_pairs(vocabulary)
-    got = pairs.encode(texts)
-    assert [ids_of(g) for g in got] == [library.encode_ordinary(t) for t in texts]
-    assert [pairs.decode(g) for g in got] == [t.encode() for t in texts]
+    assert encoded(pairs, texts) == [library.encode_ordinary(t) for t in texts]
+    assert pairs.decode(pairs.encode(pa.array(texts, pa.string()))).to_pylist() == [t.encode() for t in texts]
 
 
 def test_long_texts_are_cut_where_pieces_end(vocabulary, library, monkeypatch):
     for chars, text in product((1, 7, 50), ("They're  on 3 boats;\n\n  it's  fine " * 40, " It's one\nof 30\tlines, " * 50)):
         whole = library.encode_ordinary(text)
         monkeypatch.setattr(byte_pairs, "PASSAGE_CHARS", chars)
-        monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
-        assert ids_of(byte_pairs.BytePairs(vocabulary).encode([text])[0]) == whole
+        monkeypatch.setattr(byte_pairs, "KNOWN_PIECES", 3)
+        assert encoded(byte_pairs.BytePairs(vocabulary), [text, None, text]) == [whole, [], whole]
 
 
 def test_a_lower_rank_that_arises_from_a_merge_comes_first():
@@ -76,7 +80,7 @@ def test_a_lower_rank_that_arises_from_a_merge_comes_first():
     library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
     pairs = byte_pairs.BytePairs(made_up)
     for text in ("abcbc", "bcbcbc", "bcbcabcbcb" * 40, "abcbcbcb" * 55):
-        assert ids_of(pairs.encode([text])[0]) == library.encode_ordinary(text)
+        assert encoded(pairs, [text]) == [library.encode_ordinary(text)]
 
 
 def test_rows_and_other_columns_stay(spark, vocabulary, library):
