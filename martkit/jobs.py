@@ -19,7 +19,7 @@ from martkit.operators import approx, cleaning, generate, quality
 from martkit.operators.merge import change_report, check_source_keys
 from martkit.operators.quality import SuiteThresholds
 from martkit.operators.star import Star, build_dim_date, build_fact_orders, build_star
-from martkit.plans import pipeline, profiling, reports
+from martkit.plans import buying, history, pipeline, profiling, reports
 from martkit.plans.publish import GateRefused
 from martkit.plans.warehouse import Warehouse, load_report, merge_into
 from martkit.sources.staging import typed_select
@@ -54,6 +54,13 @@ def _dim_products(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_products(_raw(spark, folder, "raw_products"))
 
 
+def _kept(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    """``df`` written as a table of its own in a fresh run folder, and read back."""
+    path = f"{run_folder(spark, job)}/{table}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- cleaning and the star -------------------------------------------------------------
 
 
@@ -397,6 +404,22 @@ def backfill_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("fact_orders")
 
 
+def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One warehouse load per landing day from the earlier warehouse state, each of the rows landed
+    since the one before; the fact table after the last day."""
+    wh, _ = _warehouse(spark, folder, "daily-loads")
+    pipeline.incremental_daily(spark, {t: _raw(spark, folder, t) for t in RAW_COLUMNS}, wh)
+    return wh.read("fact_orders")
+
+
+def warehouse_version_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly loads of which only the latest three states stay on disk: the rows and revenue of
+    each table, read from each state itself."""
+    wh, _ = _warehouse(spark, folder, "cleaned-loads")
+    pipeline.replay_loads(spark, {t: _raw(spark, folder, t) for t in RAW_COLUMNS}, wh, "month", keep=3)
+    return pipeline.summarise_states(wh)
+
+
 CUSTOMER_ATTRIBUTES = ["first_name", "last_name", "email", "state", "signup_date", "has_valid_email"]
 FACT_ATTRIBUTES = ["customer_id", "product_id", "date_key", "quantity", "unit_price_at_order", "line_total", "quantity_was_imputed"]
 
@@ -634,3 +657,43 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Landed price versions and price range of every product."""
     return profiling.product_price_history(_raw(spark, folder, "raw_products"), _dim_products(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least 1% of all buyers bought both of."""
+    purchases = _fact(spark, folder).select("customer_id", "product_id").distinct()
+    return buying.products_bought_together(_kept(spark, purchases, "bought-together", "purchases"))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    spending = buying.customer_spending(_fact(spark, folder))
+    return buying.customer_value_scores(_kept(spark, spending, "value-scores", "spending"))
+
+
+def dashboard_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers for every mix of month, category and state, kept as a table
+    for dashboards."""
+    cube = buying.dashboard_sales_cube(_fact(spark, folder), _dim_products(spark, folder), _dim_customers(spark, folder))
+    return _kept(spark, cube, "sales-cube", "dashboard_sales_cube")
+
+
+def revenue_by_category_and_cohort_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each category's revenue that comes from each signup year."""
+    return buying.revenue_by_category_and_cohort_share(_fact(spark, folder), _dim_products(spark, folder), _dim_customers(spark, folder))
+
+
+def repeat_within_90_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each signup cohort's buyers who ordered again within 90 days."""
+    return buying.repeat_within_90_days(_fact(spark, folder), _dim_customers(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer with the time it held, kept as a table."""
+    return _kept(spark, history.customer_history(_raw(spark, folder, "raw_customers")), "customer-history", "customer_history")
+
+
+def orders_as_of_order_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the customer state, category and list price known on its order date."""
+    fact = _kept(spark, _fact(spark, folder), "orders-as-of", "fact_orders")
+    return history.orders_as_of_order_date(fact, _raw(spark, folder, "raw_customers"), _raw(spark, folder, "raw_products"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.contracts import FACT_ORDERS, RAW_COLUMNS, RAW_KEYS
+from martkit.functions.money import exact_sum
 from martkit.operators.quality import SuiteThresholds
 from martkit.operators.star import Star, build_star
 from martkit.plans.publish import PublishResult, gated_publish, read_published, star_row_counts
@@ -154,18 +155,19 @@ def replay_loads(
     warehouse: Warehouse,
     period: str = "month",
     stop_after: int | None = None,
+    keep: int | None = None,
 ) -> list[str]:
     """Replay one warehouse load per landing period of the orders ("month" or "day"), oldest
-    first: the star of every raw row landed before the period's end, loaded at that end.
+    first: the star of the raw rows landed before the period's end, loaded at that end.
 
-    After the first period, a load carries only the keys with a row landed since the
-    previous load. Every other key has the same survivor as before, and that row is already
-    in the warehouse, so merging it again would change nothing; the tables come out identical
-    to loading the whole star each period while each load reads and shuffles only its keys.
+    Each load takes the rows that no earlier load took. Later rows win over those in the
+    warehouse, as they would among the copies of one key, and an order re-sent without a usable
+    date changes nothing, so the tables come out as if loaded at once from all rows.
 
     Progress is recorded on the fact table after all four tables of a period are committed,
     so a rerun resumes at the first period not completed. Returns the periods loaded by this
-    call. ``stop_after`` stops after that many periods (as a stopped run would)."""
+    call. ``stop_after`` stops after that many periods (as a stopped run would). With ``keep``,
+    only the states after the latest so many loads stay on disk."""
     progress = REPLAY_PROGRESS.format(period=period)
     done = warehouse.get_property("fact_orders", progress)
     previous_cutoff = None
@@ -178,13 +180,27 @@ def replay_loads(
             continue
         if stop_after is not None and len(loaded) >= stop_after:
             break
-        load_star(warehouse, star_of(landed_between(raw, previous_cutoff, cutoff)).tables(), cutoff)
-        warehouse.set_property("fact_orders", progress, label)
+        load_star(warehouse, star_of(landed_between(raw, previous_cutoff, cutoff)).tables(), cutoff, progress={progress: label})
+        if keep is not None:
+            warehouse.clean_up(keep)
         loaded.append(label)
         previous_cutoff = cutoff
     return loaded
 
 
+def summarise_states(warehouse: Warehouse) -> DataFrame:
+    """(load_time, table_name, row_count, revenue) of every table after each load whose state is
+    kept; revenue for the facts only."""
+    parts = []
+    for load_ts in warehouse.states():
+        for name in LOAD_ORDER:
+            revenue = exact_sum("line_total") if name == "fact_orders" else F.lit(None).cast("double")
+            counts = warehouse.read_state(load_ts, name).agg(F.count("*").alias("row_count"), revenue.alias("revenue"))
+            load_time = F.lit(load_ts).cast("timestamp_ntz").alias("load_time")
+            parts.append(counts.select(load_time, F.lit(name).alias("table_name"), "row_count", "revenue"))
+    return reduce(DataFrame.union, parts)
+
+
 def backfill_monthly(
     spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None
 ) -> list[str]:
@@ -193,26 +209,18 @@ def backfill_monthly(
 
 
 def incremental_daily(
-    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse, stop_after: int | None = None, keep: int | None = 3
 ) -> list[str]:
     """One warehouse load per landing day, as incremental loading would run."""
-    return replay_loads(spark, raw, warehouse, "day", stop_after)
+    return replay_loads(spark, raw, warehouse, "day", stop_after, keep)
 
 
 def landed_between(raw: dict[str, DataFrame], since: datetime | None, cutoff: datetime) -> dict[str, DataFrame]:
-    """Every raw row landed before ``cutoff`` whose key has a row landed at or after ``since``
-    (all rows before ``cutoff`` when ``since`` is None)."""
-    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    out = {}
-    for table, df in raw.items():
-        before = df.where(F.col("landed_at") < cut)
-        if since is not None:
-            key = RAW_KEYS[table]
-            start = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-            touched = before.where(F.col("landed_at") >= start).select(F.col(key).alias("_k")).distinct()
-            before = before.join(touched, before[key].eqNullSafe(touched["_k"]), "left_semi")
-        out[table] = before
-    return out
+    """The raw rows landed at or after ``since`` (None for no limit) and before ``cutoff``."""
+    limits = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") if t else None for t in (since, cutoff)]
+    landed = F.col("landed_at") < limits[1]
+    landed = landed if since is None else landed & (F.col("landed_at") >= limits[0])
+    return {table: df.where(landed) for table, df in raw.items()}
 
 
 def publish_fact_and_stage(spark: SparkSession, fact: DataFrame, location: str) -> DataFrame:

@@ -1,30 +1,43 @@
 """The warehouse: typed, keyed star tables that accumulate across loads.
 
-Tables are catalog tables over Parquet. A merge never rewrites the files it reads: it writes
-the merged table to a new directory and then repoints the catalog table with
-``ALTER TABLE ... SET LOCATION``. A failed merge leaves the table on its old files, and a
-load stopped midway leaves each table either fully merged or untouched; rerunning the load
-completes it (merges are idempotent).
+Tables are catalog tables over Parquet. A merged table is cut into parts, such as order months,
+each in a folder of its own. A merge writes new folders for the parts that hold changed rows and
+then repoints the catalog table with one ``ALTER TABLE ... SET LOCATION``, whose path lists the
+folders that count: the new ones and, untouched, all others. Files are never changed in place, so
+a merge that stops leaves its table whole, readers keep a consistent state, and an earlier state
+is read or restored by its location. Repeating a load changes no row and writes no file.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.contracts import STAR, STAR_BY_NAME, TableContract
-from martkit.operators.merge import ACTION, MergeKeyError, action_counts, insert_new, upsert
+from martkit.operators.merge import MergeKeyError, align_to, timestamp_literal
 from martkit.operators.star import STAR_TABLES
 from martkit.sources.staging import typed_select
 
 # Merge order: dimensions before facts.
 LOAD_ORDER = STAR_TABLES
 
+# How each table is cut. Late orders mostly belong to recent months, and first-load times never
+# change, so that most loads touch few parts.
+PARTS = {
+    "dim_customers": "date_format(loaded_at, 'yyyyMM')",
+    "dim_products": "date_format(loaded_at, 'yyyyMM')",
+    "dim_date": "year",
+    "fact_orders": "date_key div 100",
+}
+STATES = "martkit.states"
+
 
 @dataclass
 class Warehouse:
@@ -34,6 +47,7 @@ class Warehouse:
     database: str
     root: str
     prefix: str = ""
+    written: set[str] = field(default_factory=set)  # folders that this object has made
 
     def name(self, table: str) -> str:
         return f"{self.prefix}{table}"
@@ -89,9 +103,9 @@ class Warehouse:
         """Write ``df`` as the table's new version and repoint the table to it."""
         location = f"{self.root}/{self.name(table)}/{self._version()}"
         df.write.parquet(location)
+        self.written.add(location)
         if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+            self.repoint(table, location)
         else:
             self.create_namespace()
             self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{location}'")
@@ -102,38 +116,177 @@ class Warehouse:
         location = self.location(table)
         return location.replace("file:", "").startswith(self.root.replace("file:", ""))
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to the table's current files; existing rows are not rewritten."""
-        df.select(*self.read(table).columns).write.mode("append").parquet(self.location(table))
+    def folders(self, table: str, location: str | None = None) -> dict[str, str] | None:
+        """The folder of each part at a location, by default the current one; None for a table
+        that is not cut into parts."""
+        base, cut, names = (location or self.location(table)).rpartition("/{")
+        if not cut:
+            return None
+        return {n.removeprefix("part=").rpartition(".")[0]: f"{base}/{n}" for n in names.removesuffix("}").split(",")}
+
+    def repoint(self, table: str, location: str) -> None:
+        """Make the table hold what lies at ``location``."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
+    def states(self) -> dict[str, dict[str, str]]:
+        """Where each table lay after each recorded load, oldest first; ``start`` is the state
+        before the first of them."""
+        return json.loads(self.get_property("fact_orders", STATES) or "{}")
+
+    def record(self, load_ts: datetime | str, before: dict[str, str], **properties: str) -> None:
+        """Note the state that a whole load has left, along with further properties."""
+        states = self.states() or {"start": before}
+        states.pop(str(load_ts), None)
+        states[str(load_ts)] = {t: self.location(t) for t in LOAD_ORDER}
+        self.set_properties("fact_orders", {STATES: json.dumps(states), **properties})
+
+    def read_state(self, load_ts: datetime | str, table: str) -> DataFrame:
+        """A table as it was after a recorded load."""
+        return self.spark.read.schema(self.read(table).schema).parquet(self.states()[str(load_ts)][table])
+
+    def undo(self, load_ts: datetime | str) -> bool:
+        """Bring all tables back to what they held before a recorded load and forget it, along with
+        those after it. Its record goes last, so that a stopped undo can be run again; without
+        a record nothing changes."""
+        states = self.states()
+        names = list(states)
+        if str(load_ts) not in names[1:]:
+            return False
+        at = names.index(str(load_ts))
+        for table, location in states[names[at - 1]].items():
+            self.repoint(table, location)
+        self.set_properties("fact_orders", {STATES: json.dumps({n: states[n] for n in names[:at]})})
+        return True
+
+    def clean_up(self, keep: int = 3) -> int:
+        """Forget all but the latest ``keep`` loads, and delete the folders that only older states
+        need. Returns how many. Only folders written through this object are deleted, never
+        adopted data or what an earlier run has left."""
+        states = self.states()
+        kept = dict(list(states.items())[-keep:])
+        if len(states) > len(kept):
+            self.set_properties("fact_orders", {STATES: json.dumps(kept)})
+        needed = set()
+        for table in LOAD_ORDER:
+            for location in {self.location(table), *(state[table] for state in kept.values())}:
+                needed |= {_plain(f) for f in (self.folders(table, location) or {"": location}).values()}
+        old = [f for f in self.written if _plain(f) not in needed]
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for folder in old:
+            path = hadoop.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.discard(folder)
+        return len(old)
+
+    def set_properties(self, table: str, properties: dict[str, str]) -> None:
+        pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({pairs})")
+
     def set_property(self, table: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+        self.set_properties(table, {key: value})
 
     def get_property(self, table: str, key: str) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
         return next((r["value"] for r in rows if r["key"] == key), None)
 
 
-def merge_into(warehouse: Warehouse, table: str, source: DataFrame, load_ts: datetime | str) -> tuple[int, int]:
-    """Merge one star table into its warehouse table and commit it. Returns (inserted,
-    updated), counted while the merged table is written."""
+def _plain(location: str) -> str:
+    return location.removeprefix("file:").replace("//", "/")
+
+
+@dataclass
+class StagedMerge:
+    """A merge whose files are written but not yet part of the table."""
+
+    warehouse: Warehouse
+    table: str
+    inserted: int
+    updated: int
+    location: str | None  # None if the table stays as it is
+
+    def commit(self) -> tuple[int, int]:
+        if self.location:
+            self.warehouse.repoint(self.table, self.location)
+        return self.inserted, self.updated
+
+
+def stage_merge(
+    warehouse: Warehouse,
+    table: str,
+    source: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    part: str,
+    load_ts: datetime | str | None = None,
+    audit_column: str | None = None,
+) -> StagedMerge:
+    """Write what merging ``source`` changes, without touching the table.
+
+    Keys in both take ``attributes`` from the source (even NULL) and keep the target's other
+    columns; keys only in the source are inserted, with ``load_ts`` in ``audit_column``; keys only
+    in the target stay. Source keys must be unique and not NULL.
+
+    The source is first matched with the target, which tells new and changed rows and the parts
+    they leave or enter; ``part`` is an SQL expression over a row. Only those parts are then
+    read in full and written anew. A table not cut yet is cut by its first change."""
+    target, folders = warehouse.read(table), warehouse.folders(table)
+    types = {f.name: f.dataType for f in target.schema.fields}
+    name_of = F.coalesce(F.expr(part).cast("string"), F.lit("none"))
+    old = target.select(
+        key, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c != key], name_of.alias("_old_part"), F.lit(True).alias("_found")
+    )
+    given = align_to(source, target, [key, *[c for c in target.columns if c != key and c in source.columns]])
+    joined, found = given.join(old, key, "left"), F.col("_found").isNotNull()
+    columns = []
+    for c in target.columns:
+        new = F.col(c) if c in given.columns else F.lit(None)
+        if c == audit_column:
+            new = timestamp_literal(load_ts).cast(types[c])
+        columns.append(F.col(key) if c == key else new.alias(c) if c in attributes else F.when(found, F.col(f"_old_{c}")).otherwise(new).alias(c))
+    changed = ~found
+    for c in attributes:
+        changed |= ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    rows = joined.select(*columns, "_old_part", found.alias("_found"), changed.alias("_changed")).withColumn("_part", name_of).persist()
+    try:
+        groups = rows.groupBy("_part", "_old_part", "_found", "_changed").count().collect()
+        inserted, updated = (sum(r["count"] for r in groups if r["_found"] == known) for known in (False, True))
+        touched = {p for r in groups if r["_changed"] for p in (r["_part"], r["_old_part"]) if p is not None}
+        if not touched:
+            return StagedMerge(warehouse, table, inserted, updated, None)
+        fresh, before = rows, target
+        if folders is not None:
+            fresh = rows.where(F.col("_part").isin(sorted(touched)))
+            paths = [folders[p] for p in sorted(touched & folders.keys())]
+            before = warehouse.spark.read.schema(target.schema).parquet(*paths) if paths else None
+        merged = fresh.select(*target.columns)
+        if before is not None:
+            merged = before.join(rows.select(key), key, "left_anti").select(*target.columns).unionByName(merged)
+        version, seen = uuid.uuid4().hex[:8], Observation(f"merge_{uuid.uuid4().hex[:8]}")
+        merged = merged.withColumn("part", F.concat(name_of, F.lit(f".{version}"))).observe(seen, F.collect_set("part").alias("parts"))
+        base = f"{warehouse.root}/{warehouse.name(table)}"
+        merged.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(base)
+        names = {n.rpartition(".")[0]: f"part={n}" for n in seen.get["parts"]}
+        warehouse.written.update(f"{base}/{n}" for n in names.values())
+        kept = {p: f.rpartition("/")[2] for p, f in (folders or {}).items() if p not in touched}
+        listed = ",".join(sorted((kept | names).values()))
+        return StagedMerge(warehouse, table, inserted, updated, f"{base}/{{{listed}}}" if listed else f"{base}/{warehouse._version()}")
+    finally:
+        rows.unpersist()
+
+
+def stage_star_merge(warehouse: Warehouse, table: str, source: DataFrame, load_ts: datetime | str) -> StagedMerge:
+    """Stage the merge of one star table. Dates are only inserted: existing ones never change."""
     contract = STAR_BY_NAME[table]
-    target = warehouse.read(table)
-    obs = Observation(f"merge_{table}_{uuid.uuid4().hex[:8]}")
-    if table == "dim_date":
-        # Insert-only: new dates are appended to the table's own files. Files of an earlier load
-        # that lie elsewhere stay as they are; the table moves to a copy of them first.
-        if not warehouse.owns(table):
-            warehouse.commit(table, target)
-            target = warehouse.read(table)
-        new = insert_new(target, source, contract.key).where(F.col(ACTION) == "insert")
-        warehouse.append(table, new.observe(obs, F.count("*").alias("inserted")))
-        return int(obs.get["inserted"]), 0
-    merged = upsert(target, source, contract.key, contract.attributes, load_ts, contract.audit_column)
-    warehouse.commit(table, merged.observe(obs, *action_counts()).drop(ACTION))
-    m = obs.get
-    return int(m["inserted"]), int(m["updated"])
+    attributes = [] if table == "dim_date" else contract.attributes
+    staged = stage_merge(warehouse, table, source, contract.key, attributes, PARTS[table], load_ts, contract.audit_column)
+    staged.updated = 0 if table == "dim_date" else staged.updated
+    return staged
+
+
+def merge_into(warehouse: Warehouse, table: str, source: DataFrame, load_ts: datetime | str) -> tuple[int, int]:
+    """Merge one star table into its warehouse table and commit it. Returns (inserted, updated)."""
+    return stage_star_merge(warehouse, table, source, load_ts).commit()
 
 
 def validate_sources(star: dict[str, DataFrame]) -> DataFrame:
@@ -181,23 +334,29 @@ def load_star(
     star: dict[str, DataFrame],
     load_ts: datetime | str,
     tables: Sequence[str] = LOAD_ORDER,
+    progress: dict[str, str] | None = None,
 ) -> list[tuple[str, int, int]]:
     """Merge the star into the warehouse, dimensions first, and return (table_name, inserted,
     updated) per table in load order. Sources with a NULL or repeated key, or text longer than
     a warehouse limit, fail the load before any table changes. ``tables`` lets a caller run
-    only a prefix of the load order (a stopped load)."""
+    only a prefix of the load order (a stopped load). The state after a whole load is recorded,
+    along with the properties in ``progress``."""
     staged = stage_star(star, warehouse)
+    before = {name: warehouse.location(name) for name in LOAD_ORDER}
     for df in staged.values():
         df.persist()
     try:
-        problems = [r for r in validate_sources(staged).collect() if r["n"]]
-        if problems:
+        # Checks and merges run side by side; nothing counts until all have gone well.
+        with ThreadPoolExecutor(1 + len(tables)) as pool:
+            checks = pool.submit(lambda: [r for r in validate_sources(staged).collect() if r["n"]])
+            merges = [pool.submit(stage_star_merge, warehouse, name, staged[name], load_ts) for name in tables]
+        if problems := checks.result():
             detail = "; ".join(f"{r['table']}: {r['n']} rows with {r['problem']}" for r in problems)
             raise MergeKeyError(f"load refused before any change: {detail}")
-        results = []
-        for name in tables:
-            inserted, updated = merge_into(warehouse, name, staged[name], load_ts)
-            results.append((warehouse.name(name), inserted, updated))
+        merged = [m.result() for m in merges]
+        results = [(warehouse.name(m.table), *m.commit()) for m in merged]
+        if set(tables) == set(LOAD_ORDER):
+            warehouse.record(load_ts, before, **(progress or {}))
         return results
     finally:
         for df in staged.values():

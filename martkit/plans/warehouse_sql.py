@@ -2,7 +2,6 @@
 the raw and warehouse tables. The load time is 2025-12-01 00:00:00."""
 
 from martkit.operators.star_sql import STAR_CTES
-from martkit.plans.reports_sql import MONTHLY_REVENUE_BY_CATEGORY_SQL
 
 LOAD_TIME = "TIMESTAMP '2025-12-01 00:00:00'"
 
@@ -61,11 +60,14 @@ UNION ALL SELECT 'wh_dim_products', 0, count(*), 0 FROM dim_products
 UNION ALL SELECT 'wh_dim_date', 0, 0, 0
 UNION ALL SELECT 'wh_fact_orders', 0, count(*), 0 FROM fact_orders"""
 
-END_TO_END_REFRESH_SQL = (
-    MONTHLY_REVENUE_BY_CATEGORY_SQL.replace(f"WITH {STAR_CTES}", f"WITH {MERGED_CTES}")
-    .replace("FROM fact_orders f JOIN dim_date d", "FROM m_facts f JOIN m_dates d")
-    .replace("JOIN dim_products p", "JOIN m_products p")
-)
+END_TO_END_REFRESH_SQL = f"""WITH {MERGED_CTES},
+sales AS (
+    SELECT date_key // 100 AS yyyymm, category, sum(CAST(line_total AS DECIMAL(18,2))) AS total, count(order_id) AS n
+    FROM m_facts JOIN m_products USING (product_id)
+    WHERE date_key IN (SELECT date_key FROM m_dates)
+    GROUP BY ALL)
+SELECT yyyymm // 100 AS year, yyyymm % 100 AS month, category, CAST(total AS DOUBLE) AS revenue, n AS order_count
+FROM sales ORDER BY yyyymm, total DESC NULLS LAST, category NULLS LAST"""
 
 STAGED_TYPED_SCAN_SQL = f"WITH {STAR_CTES} SELECT * FROM fact_orders"
 ZONE_COPY_SQL = "SELECT * FROM raw_orders"

@@ -19,10 +19,10 @@ from martkit.functions.dates import parse_mixed_date
 from martkit.functions.money import cents
 from martkit.operators.cleaning import order_terms, type_orders
 from martkit.operators.dedup import keep_min_per_key, survivor_terms
-from martkit.operators.merge import ACTION, upsert
 from martkit.operators.star import build_fact_orders
-from martkit.plans.warehouse import Warehouse
+from martkit.plans.warehouse import PARTS, Warehouse, stage_merge
 
+FACT_PART = PARTS["fact_orders"]
 FACT_COLUMNS = [c for c in FACT_ORDERS.data_columns]
 CUSTOMER_COLUMNS = [c for c in DIM_CUSTOMERS.data_columns]
 
@@ -62,12 +62,11 @@ def ensure_table(warehouse: Warehouse, table: str, schema: str) -> None:
         warehouse.commit(table, spark.createDataFrame([], schema))
 
 
-def upsert_batch(warehouse: Warehouse, table: str, key: str, rows: DataFrame) -> None:
-    """Merge changed rows into ``table``: matched keys take the new row, others are kept."""
-    target = warehouse.read(table)
-    attributes = [c for c in target.columns if c != key]
-    merged = upsert(target, rows, key, attributes, "1970-01-01 00:00:00", audit_column=None)
-    warehouse.commit(table, merged.drop(ACTION))
+def upsert_batch(warehouse: Warehouse, table: str, key: str, rows: DataFrame, part: str) -> None:
+    """Merge changed rows into ``table``: matched keys take the new row, others are kept. Only the
+    parts (an SQL expression over a row) that hold changed rows are written."""
+    attributes = [c for c in warehouse.read(table).columns if c != key]
+    stage_merge(warehouse, table, rows, key, attributes, part).commit()
 
 
 def run_stream(
@@ -102,7 +101,7 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, checkpoint: str,
     ensure_table(warehouse, table, FACT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(warehouse, table, "order_id", facts_of(batch))
+        upsert_batch(warehouse, table, "order_id", facts_of(batch), FACT_PART)
 
     return run_stream(order_survivors(raw_orders), handle, checkpoint, f"ingest_orders_{warehouse.database}")
 
@@ -112,7 +111,7 @@ def upsert_customers(raw_customers: DataFrame, warehouse: Warehouse, checkpoint:
     ensure_table(warehouse, table, CUSTOMER_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(warehouse, table, "customer_id", customers_of(batch))
+        upsert_batch(warehouse, table, "customer_id", customers_of(batch), "date_format(signup_date, 'yyyyMM')")
 
     return run_stream(survivors(raw_customers, "customer_id"), handle, checkpoint, f"upsert_customers_{warehouse.database}")
 
@@ -155,7 +154,7 @@ def daily_revenue(
             before = fact_before(batch_id)
             old_keys = before.join(changed.select("order_id"), "order_id", "left_semi").select("date_key")
             touched = old_keys.union(changed.select("date_key")).distinct().persist()
-            upsert_batch(warehouse, fact_table, "order_id", changed)
+            upsert_batch(warehouse, fact_table, "order_id", changed, FACT_PART)
             after = warehouse.read(fact_table)
             # The touched dates are at most the calendar days of one batch: a small set.
             fresh = daily_totals(after.join(F.broadcast(touched), "date_key", "left_semi"))

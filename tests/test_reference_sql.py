@@ -5,7 +5,7 @@ import pytest
 
 from martkit import jobs
 from martkit.operators import star_sql
-from martkit.plans import profiling_sql, reports_sql, warehouse_sql
+from martkit.plans import buying_sql, profiling_sql, reports_sql, warehouse_sql
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -74,6 +74,13 @@ CASES = [
     ("load_audit_timestamp", jobs.load_audit_timestamp, profiling_sql.LOAD_AUDIT_TIMESTAMP_SQL, False),
     ("star_tables_create", jobs.star_tables_create, warehouse_sql.STAR_TABLES_CREATE_SQL, False),
     ("backfill_monthly_loads", jobs.backfill_monthly_loads, warehouse_sql.BACKFILL_MONTHLY_LOADS_SQL, False),
+    ("products_bought_together", jobs.products_bought_together, buying_sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("customer_value_scores", jobs.customer_value_scores, buying_sql.CUSTOMER_VALUE_SCORES_SQL, False),
+    ("dashboard_sales_cube", jobs.dashboard_sales_cube, buying_sql.DASHBOARD_SALES_CUBE_SQL, False),
+    ("revenue_by_category_and_cohort_share", jobs.revenue_by_category_and_cohort_share, buying_sql.REVENUE_BY_CATEGORY_AND_COHORT_SHARE_SQL, False),
+    ("repeat_within_90_days", jobs.repeat_within_90_days, buying_sql.REPEAT_WITHIN_90_DAYS_SQL, False),
+    ("customer_history", jobs.customer_history, buying_sql.CUSTOMER_HISTORY_SQL, False),
+    ("orders_as_of_order_date", jobs.orders_as_of_order_date, buying_sql.ORDERS_AS_OF_ORDER_DATE_SQL, False),
 ]
 
 
