@@ -6,12 +6,15 @@ and every column is read back as text by its header name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HEADER_THREADS = 16
+
 # Writer and reader options that keep text byte-for-byte: RFC 4180 quoting, no trimming.
 CSV_OPTIONS = {
     "header": "true",
@@ -39,13 +42,31 @@ def write_csv(df: DataFrame, path: str) -> None:
     text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, compressed or not, in any store that Spark reads."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine() or ""
+    finally:
+        stream.close()
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files of a folder in groups that share a header line."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    first = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
-    headers = first.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
-    return [[unquote(f) for f in r["files"]] for r in groups.collect()]
+    """The files of a folder in groups that share a header line. Only the start of each file is
+    read, by a few threads at a time."""
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        headers = list(pool.map(lambda file: _first_line(spark, file), files))
+    groups: dict[str, list[str]] = {}
+    for header, file in zip(headers, files):
+        # An empty file has neither a header nor rows.
+        if header:
+            groups.setdefault(header, []).append(unquote(file))
+    return [groups[header] for header in sorted(groups)]
 
 
 def read_csv_text(

@@ -1,6 +1,7 @@
 """Late files, stopped streams, reordered CSV headers, and counts that must hold at any size."""
 
 import datetime as dt
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,16 @@ def test_csv_columns_follow_each_file(spark, scratch, multi_line):
     assert sorted(tuple(r) for r in got) == [("x1", "y1"), ("x2", "y2"), ("x3", None)]
 
 
+def test_csv_headers_of_compressed_and_empty_files(spark, scratch):
+    with gzip.open(f"{scratch}/a.csv.gz", "wt") as f:
+        f.write("y,x\ny1,x1\n")
+    for name, text in (("50% off.csv", "x,y,z\nx2,y2,z2\n"), ("empty.csv", "")):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    got = read_csv_text(spark, scratch)
+    assert sorted(tuple(r[c] for c in "xyz") for r in got.collect()) == [("x1", "y1", None), ("x2", "y2", "z2")]
+
+
 @pytest.mark.parametrize("partitions", [8, 200])
 def test_repeats_are_exact_for_any_partitioning(spark, partitions):
     rows = spark.range(0, 50_000, 1, partitions).select("id", F.abs(F.xxhash64("id") % F.lit(2**62)).alias("h"))
