@@ -11,7 +11,7 @@ from martkit.operators.generate import repeated_id, smallest_by
 from martkit.plans import pipeline
 from martkit.plans.warehouse import Warehouse
 from martkit.sources.csv_files import read_csv_text
-from martkit.streaming.monitor import quality_by_landing_day, quality_monitor
+from martkit.streaming.monitor import quality_monitor
 from martkit.streaming.sources import RAW_ORDERS_SCHEMA, landing_stream
 from martkit.streaming.upserts import daily_revenue, daily_totals
 
@@ -28,11 +28,14 @@ def land(spark, root, batches):
 def test_a_file_weeks_late_counts_for_its_day(spark, scratch):
     wh = Warehouse(spark, "late_file_test", f"{scratch}/tables")
     land(spark, f"{scratch}/landing", [[order(1, 3)] * 2, [order(2, 28)], [order(1, 3), order(3, 3)], [order(4, 2)]])
-    streams = [landing_stream(spark, f"{scratch}/landing", RAW_ORDERS_SCHEMA, 1) for _ in range(2)]
-    for q in quality_monitor(*streams, wh, f"{scratch}/ck"):
-        q.awaitTermination()
-    got = {r["landed_day"].day: (r["row_count"], r["repeated_rows"]) for r in quality_by_landing_day(wh).collect()}
-    assert got == {2: (1, 0), 3: (4, 2), 28: (1, 0)}
+    run = lambda: quality_monitor(
+        landing_stream(spark, f"{scratch}/landing", RAW_ORDERS_SCHEMA, 1), f"{scratch}/landing", wh, f"{scratch}/ck"
+    ).awaitTermination()
+    run()
+    spark.createDataFrame([order(5, 28)] * 2, RAW_ORDERS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/day=9")
+    run()
+    got = {r["landed_day"].day: (r["row_count"], r["repeated_rows"]) for r in wh.read("landing_quality").collect()}
+    assert got == {2: (1, 0), 3: (4, 2), 28: (3, 1)}
 
 
 def test_daily_revenue_survives_a_stop_between_its_tables(spark, scratch, monkeypatch):
