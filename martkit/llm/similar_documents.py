@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from martkit.llm.groups import linked_components
 from martkit.llm.shingles import mixed, shingle_sets
-from martkit.llm.storage import keys_side, stored, table
+from martkit.llm.storage import dropped, keys_side, stored, stored_by, table
 
 # Each band of set sizes ends at this many times its start.
 BAND = 1.35
 # Partitions of the domain, as a multiple of the most shingles in which similar sets can differ.
 SPARE = 1.25
+NO_BAND = -1
 
 
 def bands(percent: int, largest: int) -> list[int]:
@@ -91,20 +92,16 @@ def _signed(words: int, percent: int):
 
 
 def _signature_batch(found: list) -> pa.RecordBatch:
-    """A row for each signature, and one without signature that gives the size of the set."""
+    """A row for each signature, and one of no band that gives the size of the set as ``needed``."""
     nodes, sizes, signs, at, needed = zip(*found)
     nodes, counts = np.array(nodes, np.int64), [len(s) for s in signs]
-    signs = np.concatenate(signs).view(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate((nodes, np.repeat(nodes, counts)))),
-            pa.concat_arrays([pa.nulls(len(nodes), pa.int64()), pa.array(signs)]),
-            pa.concat_arrays([pa.array(sizes, pa.int64()), pa.nulls(len(signs), pa.int64())]),
-            pa.concat_arrays([pa.nulls(len(nodes), pa.int32()), pa.array(np.concatenate(at))]),
-            pa.concat_arrays([pa.nulls(len(nodes), pa.int32()), pa.array(np.concatenate(needed))]),
-        ],
-        ["node", "signature", "size", "band", "needed"],
-    )
+    columns = [
+        np.concatenate((nodes, np.repeat(nodes, counts))),
+        np.concatenate((nodes, np.concatenate(signs).view(np.int64))),
+        np.concatenate((np.full(len(nodes), NO_BAND, np.int32), *at)),
+        np.concatenate((np.array(sizes, np.int32), *needed)),
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "signature", "band", "needed"])
 
 
 def _sets(words: int):
@@ -124,16 +121,14 @@ def shingle_table(texts: DataFrame, words: int) -> DataFrame:
 def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Classes of similar texts. ``texts`` has ``node`` (long, distinct) and ``text``; returns
     ``node``, ``size`` (distinct shingles) and ``component``, the smallest node reached by links."""
-    signed = stored(
-        texts.select("node", "text").mapInArrow(_signed(words, percent), "node long, signature long, size long, band int, needed int"),
-        "shingle-signatures",
-    )
-    rows = signed.where("signature IS NOT NULL")
-    shared = stored(
-        rows.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("signature"),
-        "shared-signatures",
-    )
+    signed = texts.select("node", "text").mapInArrow(_signed(words, percent), "node long, signature long, band int, needed int")
+    # Signatures are most of the data. They move once, into buckets, where equal ones lie together.
+    signed = stored_by(signed, "signature", "shingle-signatures")
+    sizes = stored(signed.where(F.col("band") == NO_BAND).select("node", F.col("needed").cast("long").alias("size")), "shingle-sizes")
+    rows = signed.where(F.col("band") != NO_BAND)
+    shared = rows.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("signature")
     members = stored(rows.join(shared, "signature").select(F.col("signature").alias("key"), "node", "band", "needed"), "signature-members")
+    dropped(signed)
     # Texts that share a passage have a few signatures in common; similar ones have many.
     enough = members.groupBy("node", "band").agg(F.count_distinct("key").alias("found"), F.max("needed").alias("needed"))
     enough = stored(enough.where("found >= needed").select("node", "band"), "signature-enough")
@@ -142,7 +137,6 @@ def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> D
     near = texts.select("node", "text").join(keys_side(nodes), "node", "left_semi")
     sets = stored(shingle_table(near, words).dropDuplicates(["node"]), "shingle-sets")
     found = linked_components(members, sets, percent)
-    sizes = signed.where("signature IS NULL").select("node", "size")
     return sizes.join(found, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
 
 

@@ -39,6 +39,14 @@ def stored_by(df: DataFrame, key: str, job: str) -> DataFrame:
     return spark.table(name)
 
 
+def dropped(df: DataFrame) -> None:
+    """Delete the files of a table made by ``stored`` or ``stored_by`` that nothing reads any more."""
+    spark = df.sparkSession
+    for folder in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keys_side(keys: DataFrame) -> DataFrame:
     """Mark a stored table of keys for broadcast if its row count is within the bound; a
     larger one is joined by shuffling."""
