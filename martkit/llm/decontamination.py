@@ -24,8 +24,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # filter on the array's size, and repeats the whole computation in it.
 
 
-def _hashes(text):
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+def _hashes(text, fold=lambda w: w):
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(fold(w)))
 
 
 def _pair_hash(a, b):
@@ -75,11 +75,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Returns one
     row per document: ``doc_id``, ``text_key`` (digest of the text), ``n_words``, ``n_hit`` (words
     inside any benchmark window), and ``items`` (ids, as sorted strings, of the items with such
-    windows). An item of fewer than 10 words is one window; one without words, or without an
-    id, matches nothing. NULL texts have no words. Copies of a text are searched once."""
+    windows). An item of fewer than 10 words is one window; one without words matches nothing.
+    Items without an id count for ``n_hit`` but are not listed. NULL texts have no words. Copies
+    of a text are searched once."""
     exact = F.translate("text", UPPER, LOWER)
     items = stored(
-        benchmark.where("item_id IS NOT NULL").select("item_id", _hashes(exact).alias("_words"), F.lower("text").alias("_low")),
+        benchmark.select("item_id", _hashes(exact).alias("_words"), _hashes(F.col("text"), F.lower).alias("_low")),
         "benchmark-words",
     )
     lengths = sorted(
@@ -92,9 +93,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return counted.select("*", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     wanted = stored(reduce(DataFrame.unionByName, windows).select("length", "window", "item_id").distinct(), "benchmark-windows")
 
-    # Searching lower-cased texts finds every exact match, and some others that are dropped below.
-    low_items = items.select("item_id", _hashes(F.col("_low")).alias("_words"))
-    low_docs = docs.select(key, _hashes(F.lower("text")).alias("_words"))
+    # Searching lower-cased words, which is faster, finds every exact match, and some others that are
+    # dropped below. Whole texts won't do: how a letter is lowered can depend on the next word.
+    low_items = items.select("item_id", F.col("_low").alias("_words"))
+    low_docs = docs.select(key, _hashes(F.col("text"), F.lower).alias("_words"))
 
     def prints(df: DataFrame, keep: list) -> DataFrame:
         found = [_winnowed(df, "_prints").select(*keep, F.explode_outer("_prints").alias("print"))] if WINDOW in lengths else []
@@ -113,8 +115,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = hits.select("text_key", F.explode(F.expr("sequence(place, place + length - 1)")).alias("word")).distinct()
     words = covered.groupBy("text_key").agg(F.count("*").alias("n_hit"))
     shared = hits.select("text_key", "length", "window").distinct().join(keys_side(wanted), ["length", "window"])
-    by_item = shared.select("text_key", F.col("item_id").cast("string").alias("item")).distinct()
-    by_text = stored(by_item.groupBy("text_key").agg(F.sort_array(F.collect_list("item")).alias("items")).join(words, "text_key"), "benchmark-overlap")
+    by_item = shared.where("item_id IS NOT NULL").select("text_key", F.col("item_id").cast("string").alias("item")).distinct()
+    listed = by_item.groupBy("text_key").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    by_text = stored(words.join(listed, "text_key", "left"), "benchmark-overlap")
     return counted.join(by_text, "text_key", "left").select(
         "doc_id", "text_key", "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

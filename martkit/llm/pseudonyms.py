@@ -7,6 +7,8 @@ equal pseudonyms in every document, different values different ones.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from martkit.llm.storage import table
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Names are taken from their start only, so that long runs of letters are read once.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 # Cards as they are usually written, from each place where one can begin. They can stand next to
 # other numbers, so they must begin like those of the card issuers.
@@ -193,6 +196,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def pseudonymous_documents(spark, folder: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms.
 
-    The key comes from the session setting ``martkit.pseudonym.key``."""
-    key = spark.conf.get("martkit.pseudonym.key", "set martkit.pseudonym.key to a secret of your own")
+    The key comes from the session setting ``martkit.pseudonym.key``. Without it a random one is
+    drawn, so that pseudonyms agree within this result but with no other."""
+    key = spark.conf.get("martkit.pseudonym.key", None) or secrets.token_hex(16)
     return pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)

@@ -122,6 +122,17 @@ def pseudonymise_rows(docs, key):
     return pseudonyms.pseudonymise(docs, key).collect()
 
 
+def test_long_runs_of_letters_are_read_once(spark):
+    import time
+
+    run = "Qk" * 1_000_000  # like an embedded picture
+    docs = spark.createDataFrame([(1, f"{run} an.na@mail.example.com {run}")], "doc_id long, text string")
+    started = time.time()
+    new = pseudonymise_rows(docs, "k")[0]
+    assert time.time() - started < 60
+    assert new["n_replaced"] == 1 and new["text"].startswith(run + " ") and new["text"].endswith("@mail.example.com " + run)
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(0, 270 * 270, 1, 8).select(pseudonyms.permute_number(F.col("id"), 270, 270, "k").alias("p"))
     assert numbers.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (72900, 0, 72899)
@@ -138,7 +149,7 @@ def brute_hits(text, items):
         for i in range(len(have) - n + 1 if n else 0):
             if tuple(have[i : i + n]) in windows:
                 hit |= set(range(i, i + n))
-                found.add(str(item))
+                found |= {str(item)} - {"None"}
     return len(have), len(hit), sorted(found)
 
 
@@ -154,12 +165,15 @@ def test_benchmark_hits_match_brute_force(spark, short):
     if short:
         items += [(50, "a B c"), (51, "zebra")]
     docs = [(i, text(r.randrange(60)) + " " + items[i % 30][1][r.randrange(9) :] + "! " + text(5)) for i in range(120)]
+    greek = ["ΛΟΓΟΣ", "ΝΟΜΟΣ", "ΤΟΠΟΣ", "ΧΡΟΝΟΣ", "ΚΟΣΜΟΣ"] * 2  # lower-case sigma depends on what follows
+    items.append((60, " ".join(greek)))
+    docs += [(505, ".".join(greek) + ".Α"), (506, "so " + items[33][1] + " so")]
     docs += [(500, None), (501, ""), (502, "..."), (503, "A b C"), (0, docs[3][1]), (None, docs[4][1]), (504, text(20000))]
     got = decontamination.benchmark_hits(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
-    known = [x for x in items if x[0] is not None]
-    want = sorted(((i, *brute_hits(t, known)) for i, t in docs), key=repr)
+    want = sorted(((i, *brute_hits(t, items)) for i, t in docs), key=repr)
+    assert items[33][0] is None and [hit for i, _, hit, _ in want if i in (505, 506)] == [10, 12]
     assert sorted(((x["doc_id"], x["n_words"], x["n_hit"], x["items"]) for x in got), key=repr) == want
 
 
