@@ -8,8 +8,8 @@ import re
 # Content of these elements is never running text.
 _UNSEEN = "script|style|noscript|template|textarea|svg|iframe|title"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?][^>]*>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -20,8 +20,10 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr link meta param source track".split())
-# An open element of these ends where the next of its kind begins.
-UNCLOSED = frozenset("p li dt dd tr td th option".split())
+# Elements that end, if they are open, where one of these begins.
+UNCLOSED = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "option": "option"}
+# Deeper elements take the place of the one above, so that pages of unclosed tags stay cheap.
+DEEPEST = 64
 # A paragraph goes on after these.
 CONTROLS = frozenset("button select datalist optgroup option object".split())
 
@@ -56,7 +58,9 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
                 while stack.pop()[0] != tag:
                     pass
             continue
-        if stack and (stack[-1][0] == "p" and tag not in CONTROLS or stack[-1][0] == tag and tag in UNCLOSED):
+        if stack and (stack[-1][0] == "p" and tag not in CONTROLS or len(stack) == DEEPEST):
+            stack.pop()
+        while stack and stack[-1][0] in UNCLOSED.get(tag, "").split():
             stack.pop()
         names = [p for m in _NAMES.finditer(token[4]) for p in _PART.findall((m[1] or m[2] or m[3] or "").lower())]
         stack.append((tag, (f"<{tag}>", *names)))

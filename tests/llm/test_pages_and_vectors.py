@@ -1,5 +1,7 @@
 """Main text of made-up pages, and vector links against brute force."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -76,3 +78,23 @@ def test_vector_classes_match_brute_force(spark, seed):
 
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_closed_drawings_and_open_cells():
+    page = "<svg class=icon /><p>text</p><svg><path/><text>no</text></svg><dl><dt>a<dd>b<dt>c</dl><table><tr><td>d<td>e<tr><th>f</table>"
+    assert blocks(page) == [
+        (("<p>",), "text"),
+        (("<dl>", "<dt>"), "a"),
+        (("<dl>", "<dd>"), "b"),
+        (("<dl>", "<dt>"), "c"),
+        (("<table>", "<tr>", "<td>"), "d"),
+        (("<table>", "<tr>", "<td>"), "e"),
+        (("<table>", "<tr>", "<th>"), "f"),
+    ]
+
+
+@pytest.mark.parametrize("piece", ["<div>a", "<dt>a<dd>b", "<a title='>x", '<p class="x>y', "<tr><td>a"])
+def test_long_pages_of_open_tags_take_seconds(piece):
+    started = time.process_time()
+    assert blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 20
