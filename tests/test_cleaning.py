@@ -15,9 +15,10 @@ def parse_all(spark, texts):
     return [r[0] for r in df.select(parse_mixed_date("d")).collect()]
 
 
-def test_three_layouts_parse_to_the_same_named_date(spark):
-    out = parse_all(spark, ["2024-01-15", "01/15/2024", "15-01-2024", None])
-    assert out == [dt.date(2024, 1, 15)] * 3 + [None]
+def test_every_layout_reads_each_day_of_a_leap_february(spark):
+    days = [dt.date(2028, 2, d) for d in range(1, 30)]
+    for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d-%m-%Y"):
+        assert parse_all(spark, [d.strftime(layout) for d in days]) == days
 
 
 def test_separator_decides_field_order(spark):
@@ -91,10 +92,12 @@ def test_order_copy_with_parseable_date_survives(spark):
     assert [(r["order_id"], r["quantity"], r["order_date"]) for r in rows] == [("O1", 2, dt.date(2024, 1, 15))]
 
 
-def test_missing_quantity_is_imputed_and_flagged(spark):
-    raw = spark.createDataFrame([("O1", "C1", "P1", None, "2024-01-01", "10.0", T0, "f")], RAW_ORDERS_SCHEMA)
-    r = cleaning.clean_orders(raw).first()
-    assert (r["quantity"], r["quantity_was_imputed"], r["line_total"]) == (1, True, 10.0)
+def test_only_missing_quantities_are_filled(spark):
+    quantities = {"A": "12", "B": None, "C": "1"}
+    rows = [(k, "N3", "G5", q, "31-12-2023", "0.75", T0, "drop") for k, q in quantities.items()]
+    got = {r["order_id"]: r for r in cleaning.clean_orders(spark.createDataFrame(rows, RAW_ORDERS_SCHEMA), fill_quantity=4).collect()}
+    assert {k: (r["quantity"], r["line_total"]) for k, r in got.items()} == {"A": (12, 9.0), "B": (4, 3.0), "C": (1, 0.75)}
+    assert [k for k, r in got.items() if r["quantity_was_imputed"]] == ["B"]
 
 
 def test_columns_that_are_typed_already_clean_like_text(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from martkit import jobs
 
-SLOW = {"backfill_monthly_loads"}
+SLOW = {"backfill_monthly_loads", "incremental_daily_load", "warehouse_version_cleanup"}
 HELPERS = {"star_from"}
 
 
