@@ -24,6 +24,8 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 _GROUPS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3), (6, 10), (8, 8)]
 _WRITTEN = "|".join([r"\d{13,19}", *["[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in _GROUPS]])
 USUAL_CARD = rf"(?<![\w.])(?=[3-6]|2[2-7])(?=({_WRITTEN})(?!\w))"
+# Numbers in a row, parted by single spaces or hyphens, long enough to hold a card.
+NUMBERS = r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)(?:[ -]\d++(?!\w))*+"
 PHONE = r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 SOCIAL_SECURITY = r"(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 IPV4 = rf"(?<![\w.-]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w-]|\.\d)"
@@ -36,6 +38,11 @@ DATE_LAYOUTS = {
 DATE_SIDE = 270
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _noise(key: str, *parts: Column) -> Column:
     """A number that depends on the key and the parts."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
@@ -84,19 +91,40 @@ def permute_number(value: Column, left: int, right: int, key: str) -> Column:
 
 def _luhn_sum(number: Column) -> Column:
     """Luhn sum of the digits of ``number`` as they count with a check digit to come after."""
-    digits = F.reverse(F.regexp_replace(number, r"\D", ""))
-    places = F.sequence(F.lit(1), F.length(digits))
 
-    def counted(i: Column) -> Column:
-        d = F.substring(digits, i, F.lit(1)).cast("int")
-        return F.when(i % 2 == 0, d).when(d > 4, d * 2 - 9).otherwise(d * 2)
+    def summed(digits: Column) -> Column:
+        def counted(i: Column) -> Column:
+            d = F.substring(digits, i, F.lit(1)).cast("int")
+            return F.when(i % 2 == 0, d).when(d > 4, d * 2 - 9).otherwise(d * 2)
+
+        return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, i: total + counted(i))
 
-    return F.aggregate(F.transform(places, counted), F.lit(0), lambda a, b: a + b)
+    return _once(F.reverse(_digits(number)), summed)
 
 
 def _email(value: Column, key: str) -> Column:
+    """Names with letters outside ASCII are spelled in hexadecimal first, so none stays readable."""
     name = F.substring_index(value, "@", 1)
-    return F.concat(permute_text(name, key), F.lit("@"), F.substring_index(value, "@", -1))
+    plain = F.when(name.rlike(r"[^\x00-\x7F]"), F.lower(F.hex(F.encode(name, "UTF-8")))).otherwise(name)
+    return F.concat(permute_text(plain, key), F.lit("@"), F.substring_index(value, "@", -1))
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _spelled_like(digits: Column, value: Column) -> Column:
+    """``digits`` with the spaces and marks that stand between the digits of ``value``."""
+
+    def spelled(digits: Column) -> Column:
+        def at(i: Column) -> Column:
+            char = F.substring(value, i, F.lit(1))
+            place = F.length(_digits(F.substring(value, F.lit(1), i)))
+            return F.when(char.between("0", "9"), F.substring(digits, place, F.lit(1))).otherwise(char)
+
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), at), "")
+
+    return _once(digits, spelled)
 
 
 def _check_digit(body: Column) -> Column:
@@ -115,21 +143,25 @@ def _cards(text: Column) -> Column:
         found = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
         return F.filter(found, lambda v: _check_digit(_card_body(v)) == F.right(v, F.lit(1)))
 
-    usual = valid(USUAL_CARD, 1)
-    other = F.filter(valid(CARD, 0), lambda v: ~F.exists(usual, lambda u: F.contains(v, u)))
-    either = F.array_join(F.concat(usual, other), "|")
-    digits = text.rlike(r"\d(?:[ -]?\d){12}")
-    return F.when(digits & (either != ""), F.concat(F.lit(r"(?<![\w.])(?:"), either, F.lit(r")(?!\w)")))
+    def pattern(usual: Column) -> Column:
+        other = F.filter(valid(CARD, 0), lambda v: ~F.exists(usual, lambda u: F.contains(v, u)))
+        either = F.array_join(F.concat(usual, other), "|")
+        return F.concat(F.lit(r"(?<![\w.])(?:"), F.nullif(either, F.lit("")), F.lit(r")(?!\w)"))
+
+    return _once(valid(USUAL_CARD, 1), pattern)
 
 
 def _card(value: Column, key: str) -> Column:
-    new = permute_text(_card_body(value), key)
-    return F.concat(new, _check_digit(new))
+    new = _once(permute_text(_card_body(_digits(value)), key), lambda body: F.concat(body, _check_digit(body)))
+    return _spelled_like(new, value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    return F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), key))
+    """The last ten digits change, however they are written; a country code before them stays."""
+    digits = _digits(value)
+    code = F.length(digits) - 10
+    new = permute_text(F.right(digits, F.lit(10)), key)
+    return _spelled_like(F.concat(F.substring(digits, F.lit(1), code), new), value)
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -149,48 +181,63 @@ def _date(layout: str):
 
 
 KINDS = [
-    ("email", EMAIL, _email),
-    ("card", _cards, _card),
-    ("phone", PHONE, _phone),
-    ("social_security", SOCIAL_SECURITY, permute_text),
-    ("ipv4", IPV4, _ipv4),
-    *[("date", pattern, _date(layout)) for layout, pattern in DATE_LAYOUTS.items()],
+    (EMAIL, _email),
+    (NUMBERS, None),
+    (PHONE, _phone),
+    (SOCIAL_SECURITY, permute_text),
+    (IPV4, _ipv4),
+    *[(pattern, _date(layout)) for layout, pattern in DATE_LAYOUTS.items()],
 ]
 
 
-def _with_key(permuted, key: str):
-    return lambda value: permuted(value, key)
+def _replaced(text: Column, pattern: Column, new_value) -> Column:
+    """``text`` with each match of ``pattern`` replaced, and ``n``, how many values changed.
+    ``new_value`` turns a match into its replacement and the number of values changed in it."""
+
+    def rebuilt(new: Column) -> Column:
+        parts = F.transform(F.split(text, pattern, -1), lambda p, i: F.concat(p, F.coalesce(F.get(new, i)["text"], F.lit(""))))
+        changed = F.aggregate(new, F.lit(0), lambda n, v: n + v["n"])
+        return F.struct(F.array_join(parts, "").alias("text"), changed.alias("n"))
+
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new_value)
+    as_it_is = F.struct(text.alias("text"), F.lit(0).alias("n"))
+    return F.when(F.rlike(text, pattern), _once(found, rebuilt)).otherwise(as_it_is)
+
+
+def _new_value(permuted, key: str):
+    def new_value(old: Column) -> Column:
+        return _once(permuted(old, key), lambda new: F.struct(new.alias("text"), (new != old).cast("int").alias("n")))
+
+    return new_value
+
+
+def _new_numbers(key: str):
+    """Replaces the cards within numbers in a row, each row of numbers on its own: a text with very
+    many cards is then never searched for all of them at every place."""
+    return lambda numbers: _once(_cards(numbers), lambda cards: _replaced(numbers, cards, _new_value(_card, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Return ``docs`` with personal data in ``text`` replaced, and ``n_replaced`` (int, replacing
-    a column of that name): the number of values that changed.
+    a column of that name): the number of values that changed. All other columns stay.
 
     Replaced are e-mail names (the domain stays), card numbers with a right check digit, phone
     numbers (the country code stays), US social security numbers, IPv4 addresses, and calendar
-    dates from 1900 to 2099 in three layouts. Numbers that fail their check stay as they are.
-    NULL stays NULL with 0 replaced; texts of any length are read whole. Keep ``key`` secret."""
-    out = docs.drop("n_replaced").withColumn("n_replaced", F.lit(0))
-    for _, pattern, permuted in KINDS:
-        if callable(pattern):
-            out = out.withColumn("_pattern", pattern(F.col(text)))
-            pattern = F.col("_pattern")
-        else:
-            pattern = F.lit(pattern)
-        found = F.regexp_extract_all(F.col(text), pattern, F.lit(0))
-        has = F.rlike(F.col(text), pattern)
-        out = out.withColumn("_old", F.when(has, found))
-        out = out.withColumn("_new", F.transform("_old", _with_key(permuted, key)))
-        parts = F.split(F.col(text), pattern, -1)
-        rebuilt = F.array_join(F.transform(parts, lambda p, i: F.concat(p, F.coalesce(F.get("_new", i), F.lit("")))), "")
-        changed = F.size(F.filter(F.arrays_zip("_old", "_new"), lambda z: z["_old"] != z["_new"]))
-        out = out.withColumns(
-            {
-                text: F.when(F.col("_old").isNotNull(), rebuilt).otherwise(F.col(text)),
-                "n_replaced": F.col("n_replaced") + F.when(F.col("_old").isNotNull(), changed).otherwise(0),
-            }
-        ).drop("_old", "_new", "_pattern")
-    return out
+    dates from 1900 to 2099 in three layouts. A card, phone number or date gets the same pseudonym
+    however it is written. Numbers that fail their check stay as they are. NULL stays NULL with 0
+    replaced; texts of any length are read whole. Keep ``key`` secret."""
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    new = F.struct(F.col(text).alias("text"), F.lit(0).alias("n"))
+    out = docs.select(F.struct(*columns).alias("row"), new.alias("new"))
+    for pattern, permuted in KINDS:
+        new_value = _new_value(permuted, key) if permuted else _new_numbers(key)
+        step = _replaced(F.col("new.text"), F.lit(pattern), new_value)
+        out = out.select("row", F.col("new.n").alias("n"), step.alias("new"))
+        out = out.select("row", F.struct("new.text", (F.col("n") + F.col("new.n")).alias("n")).alias("new"))
+    return out.select(
+        *[F.col("new.text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns],
+        F.col("new.n").alias("n_replaced"),
+    )
 
 
 def pseudonymous_documents(spark, folder: str) -> DataFrame:

@@ -133,6 +133,41 @@ def test_long_runs_of_letters_are_read_once(spark):
     assert new["n_replaced"] == 1 and new["text"].startswith(run + " ") and new["text"].endswith("@mail.example.com " + run)
 
 
+def test_one_value_in_two_spellings_stays_linked(spark):
+    texts = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "(555) 123-4567", "+1 555.123.4567", "+1555-123-4567"]
+    got = [r["text"] for r in sorted(pseudonymise_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k"))]
+    bare = [re.sub(r"\D", "", t) for t in got]
+    assert bare[0] == bare[1] == bare[2] != "4111111111111111" and bare[3] != "5551234567"
+    assert bare[4] == bare[5] == "1" + bare[3]
+    assert [re.sub(r"\d", "9", t) for t in got] == [re.sub(r"\d", "9", t) for t in texts]
+
+
+def test_names_outside_ascii_and_columns_of_any_name(spark):
+    rows = [(1, "иван@mail.example.com josé@mail.example.com", "a", "b", 5), (2, None, None, "c", None), (3, "", "x", "y", 1)]
+    docs = spark.createDataFrame(rows, "new long, text string, `row` string, `_old.x` string, n_replaced int")
+    docs = docs.withColumnRenamed("_old.x", "_old")
+    got = sorted(pseudonymise_rows(docs, "k"))
+    assert got[0].asDict().keys() == {"new", "text", "row", "_old", "n_replaced"}
+    assert "иван" not in got[0]["text"] and "é" not in got[0]["text"] and got[0]["n_replaced"] == 2
+    assert tuple(got[1]) == (2, None, None, "c", 0) and tuple(got[2]) == (3, "", "x", "y", 0)
+    assert pseudonymise_rows(docs.limit(0), "k") == []
+
+
+def test_very_many_cards_in_one_text(spark):
+    import time
+
+    def card(i):  # made-up numbers with right check digits
+        body = f"4{i:014d}"
+        total = sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(map(int, body)))
+        return f"{body}{-total % 10}"
+
+    cards = [card(i) for i in range(20_000)]
+    started = time.time()
+    new = pseudonymise_rows(spark.createDataFrame([(1, ", ".join(cards))], "doc_id long, text string"), "k")[0]
+    assert time.time() - started < 60
+    assert len(set(new["text"].split(", "))) == 20_000 and new["n_replaced"] >= 19_990
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(0, 270 * 270, 1, 8).select(pseudonyms.permute_number(F.col("id"), 270, 270, "k").alias("p"))
     assert numbers.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (72900, 0, 72899)
