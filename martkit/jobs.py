@@ -697,3 +697,14 @@ def orders_as_of_order_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with the customer state, category and list price known on its order date."""
     fact = _kept(spark, _fact(spark, folder), "orders-as-of", "fact_orders")
     return history.orders_as_of_order_date(fact, _raw(spark, folder, "raw_customers"), _raw(spark, folder, "raw_products"))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's reported revenue kept changing as late and corrected orders came in."""
+    return history.revenue_restatements(_raw(spark, folder, "raw_orders"))
+
+
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and units of a product in the four weeks before and after each change of its price."""
+    daily = _kept(spark, history.sales_by_day(_fact(spark, folder)), "price-changes", "sales_by_day")
+    return history.price_change_effect(_raw(spark, folder, "raw_products"), daily)

@@ -70,8 +70,9 @@ def order_terms(with_date: DataFrame):
     return survivor_terms(with_date.drop("parsed_date"), "order_id", preferred=[("__no_date", F.col("parsed_date").isNull())])
 
 
-def type_orders(survivors: DataFrame, fill: Column | None = None) -> DataFrame:
-    """Typed order rows from deduplicated raw orders (all dates kept, NULL ones included)."""
+def type_orders(survivors: DataFrame, fill: Column | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Typed order rows from deduplicated raw orders (all dates kept, NULL ones included), with the
+    columns named in ``also`` as they are."""
     quantity = strict_cast("quantity", "int", "quantity")
     price = strict_cast("unit_price_at_order", "double", "unit_price_at_order")
     imputed = F.col("quantity").isNull()
@@ -85,6 +86,7 @@ def type_orders(survivors: DataFrame, fill: Column | None = None) -> DataFrame:
         price.alias("unit_price_at_order"),
         (filled * price).alias("line_total"),
         imputed.alias("quantity_was_imputed"),
+        *also,
     )
 
 

@@ -1,14 +1,18 @@
-"""Records as they were: versions of customers, and what was known when an order was placed."""
+"""Records as they were: versions of customers, what was known when an order was placed, how reported
+revenue kept changing, and what changes of list prices did to sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import date_from_key, parse_mixed_date
-from martkit.functions.money import strict_cast
+from martkit.functions.dates import date_from_key, month_key, parse_mixed_date
+from martkit.functions.money import cents, strict_cast
+from martkit.operators.cleaning import type_orders
 from martkit.operators.dedup import survivor_order
 
+# Days compared on each side of a price change.
+PRICE_DAYS = 28
 VERSIONED = ("first_name", "last_name", "email", "state", "signup_date")
 
 
@@ -80,3 +84,82 @@ def orders_as_of_order_date(fact: DataFrame, raw_customers: DataFrame, raw_produ
         F.coalesce("customer_late", F.lit(True)).alias("customer_late"),
         F.coalesce("product_late", F.lit(True)).alias("product_late"),
     )
+
+
+def revenue_restatements(raw_orders: DataFrame) -> DataFrame:
+    """(as_of_month, order_month, orders, revenue, revenue_change): the revenue of each order month as
+    it stood at the end of every landing month since its first order.
+
+    The star is not built again for each month. An order's copy counts from the month it landed in
+    until a later one replaces it, so each copy adds to one month and takes off in another; these
+    changes are summed to a table of months by months, and only that is added up over time."""
+    landed = F.trunc("landed_at", "month")
+    last = raw_orders.agg(F.max(landed)).scalar()
+    dated = raw_orders.withColumn("parsed_date", parse_mixed_date("order_date")).where("parsed_date IS NOT NULL")
+    latest = Window.partitionBy("order_id", landed).orderBy(*survivor_order(dated.drop("parsed_date"), "order_id"))
+    copies = dated.withColumn("_place", F.row_number().over(latest)).where("_place = 1").withColumn("since", landed)
+    until = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
+    known = type_orders(copies, also=["since"]).select(
+        F.trunc("order_date", "month").alias("ordered"), "since", until.alias("until"), F.coalesce(cents("line_total"), F.lit(0)).alias("total")
+    )
+    change = F.array(
+        F.struct(F.col("since").alias("as_of"), F.lit(1).alias("orders"), F.col("total").alias("revenue")),
+        F.struct(F.col("until").alias("as_of"), F.lit(-1).alias("orders"), (-F.col("total")).alias("revenue")),
+    )
+    changes = known.select("ordered", F.inline(change)).where("as_of IS NOT NULL").groupBy("ordered", "as_of")
+    changes = changes.agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    # A month without changes repeats the figures of the month before it.
+    following = F.lead("as_of").over(Window.partitionBy("ordered").orderBy("as_of"))
+    so_far = Window.partitionBy("ordered").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    stood = changes.select(
+        "ordered", "as_of", F.sum("orders").over(so_far).alias("orders"), F.sum("revenue").over(so_far).alias("total"), "revenue",
+        F.coalesce(F.add_months(following, -1), F.lit(last)).alias("through"),
+    )
+    each = F.explode(F.sequence("as_of", "through", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return stood.select("*", each).select(
+        month_key("month").alias("as_of_month"),
+        month_key("ordered").alias("order_month"),
+        "orders",
+        F.col("total").cast("double").alias("revenue"),
+        F.when(F.col("month") == F.col("as_of"), F.col("revenue").cast("double")).otherwise(0.0).alias("revenue_change"),
+    )
+
+
+def sales_by_day(fact: DataFrame) -> DataFrame:
+    """(product_id, day, orders, units) of the facts."""
+    daily = fact.groupBy("product_id", "date_key").agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
+    return daily.select("product_id", date_from_key("date_key").alias("day"), "orders", "units")
+
+
+def price_change_effect(raw_products: DataFrame, daily: DataFrame, days: int = PRICE_DAYS) -> DataFrame:
+    """Orders and units of a product in the four weeks before and after each change of its list price.
+
+    ``complete`` tells whether sales are known for all of those days. ``daily`` comes from
+    ``sales_by_day`` and is read twice, so store it first. A best seller has no more rows in it than
+    the calendar has days, and each change meets only the days it is compared on."""
+    known = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    price = strict_cast("unit_price", "double", "unit_price")
+    listed = one_per_landing(raw_products, "product_id").where("unit_price IS NOT NULL").withColumn("new_price", price)
+    before = F.lag("new_price").over(Window.partitionBy("product_id").orderBy("landed_at"))
+    changes = listed.withColumn("old_price", before).where("old_price != new_price")
+    changes = changes.select("product_id", F.col("landed_at").alias("changed_at"), "old_price", "new_price")
+    shift = F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("shift")
+    compared = changes.select("*", shift).withColumn("day", F.date_add(F.to_date("changed_at"), F.col("shift")))
+    day = F.to_date("changed_at")
+    complete = (F.date_sub(day, days) >= F.lit(known["first"])) & (F.date_add(day, days - 1) <= F.lit(known["last"]))
+
+    def total(what: str, side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col(what))), F.lit(0)).cast("bigint")
+
+    earlier, later = F.col("shift") < 0, F.col("shift") >= 0
+    return (
+        compared.join(daily, ["product_id", "day"], "left")
+        .groupBy("product_id", "changed_at", "old_price", "new_price")
+        .agg(
+            total("orders", earlier).alias("orders_before"),
+            total("units", earlier).alias("units_before"),
+            total("orders", later).alias("orders_after"),
+            total("units", later).alias("units_after"),
+        )
+        .withColumn("complete", F.coalesce(complete, F.lit(False)))
+    )

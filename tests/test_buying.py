@@ -120,3 +120,33 @@ def test_every_order_is_published_or_set_aside(spark, scratch):
     assert published.report.where(F.col("passed")).count() == 9
     kept = spark.read.parquet(published.locations["fact_orders"])
     assert {r["order_id"] for r in kept.collect()} == {"O1", "O2", "O3", "O4", "G1"}
+
+
+def test_restated_revenue_moves_with_a_corrected_date(spark):
+    at = lambda month, day: dt.datetime(2024, month, day)
+    rows = [
+        ("O1", "C1", "P1", "2", "2024-01-05", "1.50", at(1, 6), "f"),
+        ("O1", "C1", "P1", "2", "2024-02-05", "1.50", at(3, 1), "f"),  # moved to February
+        ("O1", "C1", "P1", "9", "soon", "1.50", at(4, 1), "f"),  # no date, so the copy before it stays
+        ("O2", "C1", "P1", "1", "2024-02-01", None, at(3, 31), "f"),
+    ]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in history.revenue_restatements(spark.createDataFrame(rows, RAW_ORDERS_SCHEMA)).collect()}
+    assert got == {
+        (202401, 202401): (1, 3.0, 3.0),
+        (202402, 202401): (1, 3.0, 0.0),
+        (202403, 202401): (0, 0.0, -3.0),
+        (202404, 202401): (0, 0.0, 0.0),
+        (202403, 202402): (2, 3.0, 3.0),
+        (202404, 202402): (2, 3.0, 0.0),
+    }
+
+
+def test_sales_around_a_price_change(spark):
+    at = lambda month, day: dt.datetime(2024, month, day, 12)
+    prices = [("5.00", at(1, 1)), ("5.0", at(1, 20)), (None, at(1, 25)), ("6.00", at(2, 1)), ("5.00", at(5, 1))]
+    products = spark.createDataFrame([("P1", "Lamp", None, p, t, "f") for p, t in prices] * 2, RAW_PRODUCTS_SCHEMA)
+    days = [20240103, 20240104, 20240131, 20240201, 20240228, 20240229]
+    daily = history.sales_by_day(facts(spark, [("C1", "P1", d, 1.0) for d in days]))
+    got = [tuple(r) for r in history.price_change_effect(products, daily).orderBy("changed_at").collect()]
+    assert got == [("P1", at(2, 1), 5.0, 6.0, 2, 2, 2, 2, True), ("P1", at(5, 1), 6.0, 5.0, 0, 0, 0, 0, False)]
+    assert [r["complete"] for r in history.price_change_effect(products, daily.limit(0)).collect()] == [False, False]

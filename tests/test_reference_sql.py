@@ -5,7 +5,7 @@ import pytest
 
 from martkit import jobs
 from martkit.operators import star_sql
-from martkit.plans import buying_sql, profiling_sql, reports_sql, warehouse_sql
+from martkit.plans import buying_sql, history_sql, profiling_sql, reports_sql, warehouse_sql
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -81,6 +81,8 @@ CASES = [
     ("repeat_within_90_days", jobs.repeat_within_90_days, buying_sql.REPEAT_WITHIN_90_DAYS_SQL, False),
     ("customer_history", jobs.customer_history, buying_sql.CUSTOMER_HISTORY_SQL, False),
     ("orders_as_of_order_date", jobs.orders_as_of_order_date, buying_sql.ORDERS_AS_OF_ORDER_DATE_SQL, False),
+    ("revenue_restatements", jobs.revenue_restatements, history_sql.REVENUE_RESTATEMENTS_SQL, False),
+    ("price_change_effect", jobs.price_change_effect, history_sql.PRICE_CHANGE_EFFECT_SQL, False),
 ]
 
 
