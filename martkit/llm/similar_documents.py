@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.groups import linked_components
 from martkit.llm.shingles import mixed, shingle_sets
-from martkit.llm.storage import dropped, keys_side, stored, stored_by, table
+from martkit.llm.storage import keys_side, stored, table
 
 # Each band of set sizes ends at this many times its start.
 BAND = 1.35
@@ -122,13 +122,12 @@ def similarity_classes(texts: DataFrame, words: int = 5, percent: int = 80) -> D
     """Classes of similar texts. ``texts`` has ``node`` (long, distinct) and ``text``; returns
     ``node``, ``size`` (distinct shingles) and ``component``, the smallest node reached by links."""
     signed = texts.select("node", "text").mapInArrow(_signed(words, percent), "node long, signature long, band int, needed int")
-    # Signatures are most of the data. They move once, into buckets, where equal ones lie together.
-    signed = stored_by(signed, "signature", "shingle-signatures")
-    sizes = stored(signed.where(F.col("band") == NO_BAND).select("node", F.col("needed").cast("long").alias("size")), "shingle-sizes")
-    rows = signed.where(F.col("band") != NO_BAND)
-    shared = rows.groupBy("signature").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("signature")
-    members = stored(rows.join(shared, "signature").select(F.col("signature").alias("key"), "node", "band", "needed"), "signature-members")
-    dropped(signed)
+    # Signatures are most of the data. They move once, and only those that texts share are written.
+    same, signer = Window.partitionBy("signature"), F.when(F.col("band") != NO_BAND, F.col("node"))
+    ends = signed.withColumns({"x": F.min(signer).over(same), "y": F.max(signer).over(same)})
+    shared = stored(ends.where((F.col("band") == NO_BAND) | (F.col("x") != F.col("y"))).drop("x", "y"), "shared-signatures")
+    sizes = shared.where(F.col("band") == NO_BAND).select("node", F.col("needed").cast("long").alias("size"))
+    members = shared.where(F.col("band") != NO_BAND).select(F.col("signature").alias("key"), "node", "band", "needed")
     # Texts that share a passage have a few signatures in common; similar ones have many.
     enough = members.groupBy("node", "band").agg(F.count_distinct("key").alias("found"), F.max("needed").alias("needed"))
     enough = stored(enough.where("found >= needed").select("node", "band"), "signature-enough")

@@ -1,6 +1,7 @@
 """Document classes and repeated paragraphs against brute force. All texts are made up here."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from martkit.llm import repeated_paragraphs as rp
 from martkit.llm.groups import components
 from martkit.llm.shingles import shingle_sets
 from martkit.llm.similar_documents import bands, one_of_each_class, signatures, similar_documents
+from martkit.llm.storage import stored
 
 
 def word_list(text):
@@ -152,3 +154,20 @@ def test_bands_find_nearly_all_similar_paragraphs(spark):
     found = {x["doc_id"] for x in rp.repeated_paragraphs(docs).collect()}
     groups = {i for i, c in want.items() if list(want.values()).count(c) > 1}
     assert found <= groups and len(found) >= 0.99 * len(groups)
+
+
+def test_kept_results_leave_no_shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        found = files.getAllFiles()
+        return {n for n in (found.apply(i).getName() for i in range(found.size())) if n.startswith("shuffle_")}
+
+    before = shuffled()
+    kept = stored(spark.range(1000).repartition(4, "id"), "released")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == 1000
