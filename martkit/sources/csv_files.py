@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEADER_THREADS = 16
+# Values may hold line breaks, so that a file is read by a single task; larger tables get more files.
+FILE_ROWS = 500_000
 
 # Writer and reader options that keep text byte-for-byte: RFC 4180 quoting, no trimming.
 CSV_OPTIONS = {
@@ -39,7 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
             for f in df.schema.fields
         ]
     )
-    text.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    text.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def _first_line(spark: SparkSession, file: str) -> str:

@@ -4,7 +4,7 @@ import os
 
 from martkit.contracts import FACT_ORDERS
 from martkit.plans.pipeline import csv_round_trip
-from martkit.sources.csv_files import infer_csv_schema, read_csv_text, write_csv
+from martkit.sources.csv_files import FILE_ROWS, infer_csv_schema, read_csv_text, write_csv
 from martkit.sources.staging import staged_scan
 from martkit.sources.zones import copy_dataset, dataset_manifest
 
@@ -71,3 +71,10 @@ def test_staged_scan_binds_fields_by_name(spark, scratch):
     assert out.columns == FACT_ORDERS.data_columns
     assert dict(out.dtypes)["date_key"] == "int" and dict(out.dtypes)["quantity"] == "int"
     assert out.first()["order_id"] == "O1"
+
+
+def test_large_tables_become_several_csv_files(spark, scratch):
+    write_csv(spark.range(FILE_ROWS + 1).coalesce(1), f"{scratch}/large")
+    back = read_csv_text(spark, f"{scratch}/large")
+    assert len(back.inputFiles()) == 2
+    assert back.distinct().count() == FILE_ROWS + 1
