@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_from_key, month_key
@@ -19,6 +19,8 @@ SLOT_PRODUCTS = 200
 SCORES = 5
 REPEAT_DAYS = 90
 CUBE_DIMENSIONS = ("order_month", "category", "state")
+# Orders of the dimensions that begin with each mix of them.
+CUBE_SORTS = (("order_month", "category", "state"), ("category", "state", "order_month"), ("state", "order_month", "category"))
 
 
 def products_bought_together(purchases: DataFrame, min_support: str = "0.01") -> DataFrame:
@@ -88,27 +90,40 @@ def dashboard_sales_cube(fact: DataFrame, dim_products: DataFrame, dim_customers
     dimensions, subtotals and total included.
 
     ``level`` names the dimensions of a row, or is ``total``; it tells a NULL category or state from
-    a subtotal. Customers are counted afresh for each row: one row per customer is made
-    before the count, so no list of customers is ever held."""
+    a subtotal. A customer counts once in each row: of what they bought under one subtotal, only the
+    first entry is marked. The marks add up like revenue, so that customers are gone before the
+    cells are multiplied, and no list of customers is ever held."""
     sold = fact.groupBy(month_key(date_from_key("date_key")).alias("order_month"), "product_id", "customer_id").agg(
         F.count("order_id").alias("orders"), F.sum(cents("line_total")).alias("revenue")
     )
     sold = sold.join(dim_products.select("product_id", "category"), "product_id").join(dim_customers.select("customer_id", "state"), "customer_id")
     sold = sold.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-    levels = [chosen for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS, n)]
-    cells = [
+    levels = {",".join(chosen) or "total": chosen for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS, n)}
+    marks = {}
+    # Levels that begin one order are marked in one sort.
+    for order in CUBE_SORTS:
+        for n in range(len(order)):
+            level = ",".join(d for d in CUBE_DIMENSIONS if d in order[:n]) or "total"
+            first = F.row_number().over(Window.partitionBy("customer_id", *order[:n]).orderBy(*order[n:])) == 1
+            marks.setdefault(level, first)
+    marks[",".join(CUBE_DIMENSIONS)] = F.lit(True)
+    marked = sold.select("*", *[marks[level].alias(f"_{level}") for level in levels])
+    cells = marked.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), *[F.count_if(f"`_{level}`").alias(f"_{level}") for level in levels]
+    )
+    rows = [
         F.struct(
-            F.lit(",".join(chosen) or "total").alias("level"),
+            F.lit(level).alias("level"),
             *[(F.col(d) if d in chosen else F.lit(None).cast(sold.schema[d].dataType)).alias(d) for d in CUBE_DIMENSIONS],
+            F.col(f"`_{level}`").alias("customers"),
         )
-        for chosen in levels
+        for level, chosen in levels.items()
     ]
-    by_customer = sold.select(F.explode(F.array(*cells)).alias("cell"), "customer_id", "orders", "revenue").groupBy("cell", "customer_id")
-    by_customer = by_customer.agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
     return (
-        by_customer.groupBy("cell")
-        .agg(F.sum("orders").alias("orders"), F.count("*").alias("customers"), F.sum("revenue").cast("double").alias("revenue"))
-        .select("cell.*", "orders", "customers", "revenue")
+        cells.select(F.explode(F.array(*rows)).alias("cell"), "orders", "revenue")
+        .select("cell.*", "orders", "revenue")
+        .groupBy("level", *CUBE_DIMENSIONS)
+        .agg(F.sum("orders").alias("orders"), F.sum("customers").alias("customers"), F.sum("revenue").cast("double").alias("revenue"))
     )
 
 

@@ -71,6 +71,21 @@ def test_cube_tells_an_unknown_state_from_a_subtotal(spark):
     assert len({level for level, *_ in got}) == 8
 
 
+def test_cube_multiplies_cells_without_customers(spark):
+    rows = [(f"C{i % 5}", f"P{i % 3}", 20240101 + 100 * (i % 4), 1.0) for i in range(24)]
+    products = [(f"P{i}", "Home" if i else "Toys") for i in range(3)]
+    customers = [(f"C{i}", "CA" if i % 2 else "TX") for i in range(5)]
+    cube = buying.dashboard_sales_cube(
+        facts(spark, rows), spark.createDataFrame(products, "product_id string, category string"), spark.createDataFrame(customers, "customer_id string, state string")
+    )
+    bought = [(f"2024-{d // 100 % 100:02d}", dict(products)[p], dict(customers)[c], c) for c, p, d, _ in rows]
+    for r in cube.collect():
+        at = [i for i, name in enumerate(buying.CUBE_DIMENSIONS) if name in r["level"]]
+        assert r["customers"] == len({b[3] for b in bought if all(b[i][-2:] == str(r[i + 1])[-2:] for i in at)})
+    above = cube._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "customer_id" not in above
+
+
 def test_history_reopens_earlier_values_and_ends_in_the_dimension(spark):
     days = [dt.datetime(2024, 1, d) for d in (1, 2, 3, 4)]
     rows = [("C1", "A", "B", None, state, "2023-01-01", day, "f") for day, state in zip(days, ("CA", "CA", "TX", "CA"))]
