@@ -114,11 +114,16 @@ def table_files(warehouse: Warehouse) -> dict[str, list[str]]:
 
 def compare_versions(spark: SparkSession, before: dict[str, list[str]], warehouse: Warehouse) -> DataFrame:
     """(table_name, rows_changed): rows by which each table differs from its earlier files,
-    new or changed ones as well as lost ones, all in one job."""
+    new or changed ones as well as lost ones, all in one job. Files are never changed once
+    written, so those that both states share are left out."""
     parts = []
     for name in LOAD_ORDER:
-        new = warehouse.read(name)
-        old = spark.read.schema(new.schema).parquet(*before[name]) if before[name] else new.limit(0)
+        now = warehouse.read(name)
+        files = [set(before[name]), set(now.inputFiles())]
+        old, new = (
+            spark.read.schema(now.schema).parquet(*sorted(own)) if own else spark.createDataFrame([], now.schema)
+            for own in (files[0] - files[1], files[1] - files[0])
+        )
         sides = [a.exceptAll(b).agg(F.count("*").alias("n")) for a, b in ((new, old), (old, new))]
         changed = sides[0].union(sides[1]).agg(F.max("n").alias("rows_changed"))
         parts.append(changed.select(F.lit(warehouse.name(name)).alias("table_name"), "rows_changed"))

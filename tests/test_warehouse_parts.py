@@ -122,3 +122,14 @@ def test_replay_keeps_the_latest_states_only(spark, scratch):
     # January was written by the first and the fourth load; only the latter's folder is left.
     folders = [f for f in os.listdir(f"{wh.root}/fact_orders") if f.startswith("part=202401")]
     assert [f"{wh.root}/fact_orders/{f}" for f in folders] == [wh.folders("fact_orders")["202401"].removeprefix("file:")]
+
+
+def test_files_that_two_states_share_are_not_compared(spark, scratch):
+    wh = made(spark, scratch, "shared")
+    load(spark, wh, FIRST, "2024-02-01 00:00:00")
+    before = pipeline.table_files(wh)
+    assert pipeline.compare_versions(spark, before, wh).inputFiles() == []
+    load(spark, wh, [order(2, 2, "2024-02-06")], "2024-03-01 00:00:00")
+    changed = pipeline.compare_versions(spark, before, wh)
+    assert {r["table_name"]: r["rows_changed"] for r in changed.collect()}["fact_orders"] == 1
+    assert not any("202403" in f for f in changed.inputFiles())
