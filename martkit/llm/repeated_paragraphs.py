@@ -123,7 +123,8 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     number from 0), ``start`` and ``stop`` (characters of the text, from 0), ``class_id`` and
     ``kept``, true for the first occurrence of the class by id and place. Documents without such
     paragraphs do not appear, nor do rows without an id. Equal rows are one document."""
-    lines = paragraphs(docs)
+    # Stored, so that no task cuts and hashes texts in two Python processes at once.
+    lines = stored(paragraphs(docs), "paragraphs")
     bands = stored(lines.select("node", "text").mapInArrow(_banded, "node long, key long"), "paragraph-bands")
     shared = bands.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("key")
     members = stored(bands.join(keys_side(stored(shared, "shared-bands")), "key").distinct(), "band-members")
