@@ -185,7 +185,7 @@ def replay_loads(
             continue
         if stop_after is not None and len(loaded) >= stop_after:
             break
-        load_star(warehouse, star_of(landed_between(raw, previous_cutoff, cutoff)).tables(), cutoff, progress={progress: label})
+        load_star(warehouse, star_of(landed_between(raw, previous_cutoff, cutoff)), cutoff, progress={progress: label})
         if keep is not None:
             warehouse.clean_up(keep)
         loaded.append(label)

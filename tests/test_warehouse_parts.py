@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from martkit.operators.merge import MergeKeyError
+from martkit.operators.merge import MergeKeyError, mark_possible
 from martkit.plans import pipeline, warehouse
 from martkit.plans.warehouse import LOAD_ORDER, Warehouse, load_star
 from tests.fixtures import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA
@@ -133,3 +133,50 @@ def test_files_that_two_states_share_are_not_compared(spark, scratch):
     changed = pipeline.compare_versions(spark, before, wh)
     assert {r["table_name"]: r["rows_changed"] for r in changed.collect()}["fact_orders"] == 1
     assert not any("202403" in f for f in changed.inputFiles())
+
+
+def test_few_changes_leave_the_other_rows_of_a_large_table_in_place(spark, scratch, monkeypatch):
+    many = [order(n, 1, f"2024-0{1 + n % 3}-05") for n in range(60)]
+    # Order 2 moves to January, order 4 changes, order 1 is re-sent as it was, and order 99 is new.
+    few = [order(2, 2, "2024-01-20"), order(4, 2, "2024-02-05", "7"), order(1, 2, "2024-02-05"), order(99, 2, "2024-05-01")]
+    monkeypatch.setattr(warehouse, "LARGE_TABLE", 1)
+    wh = made(spark, scratch, "sparing")
+    load(spark, wh, many, "2024-02-01 00:00:00")
+    assert load(spark, wh, few, "2024-03-01 00:00:00")[3] == ("fact_orders", 1, 3)
+    assert load(spark, wh, [order(100, 3, "2024-05-02")], "2024-04-01 00:00:00")[3] == ("fact_orders", 1, 0)
+    expected = {f"O{n}": (20240005 + 100 * (1 + n % 3), 1, 2) for n in range(60)}
+    expected |= {"O2": (20240120, 1, 2), "O4": (20240205, 7, 2), "O99": (20240501, 1, 3), "O100": (20240502, 1, 4)}
+    facts = wh.read("fact_orders").collect()
+    assert len(facts) == 62 and {r["order_id"]: (r["date_key"], r["quantity"], r["loaded_at"].month) for r in facts} == expected
+
+
+def test_only_the_row_that_differs_gives_way_among_repeated_keys(spark, scratch, monkeypatch):
+    wanted = [("O1", 1, 5), ("O1", 2, 5), ("O2", 1, 7)]
+    for name, limit in (("plain", 1000), ("large", 1)):
+        monkeypatch.setattr(warehouse, "LARGE_TABLE", limit)
+        wh = Warehouse(spark, f"parts_twice_{name}", f"{scratch}/{name}")
+        kept = [("O1", 1, 5), ("O1", 2, 4), ("O2", 1, 7), *[(f"K{n}", 1, 0) for n in range(20)]]
+        wh.commit("t", spark.createDataFrame(kept, "id string, first int, value int"))
+        source = spark.createDataFrame([("O1", 5)], "id string, value int")
+        warehouse.stage_merge(wh, "t", source, "id", ["value"], "first").commit()
+        assert rows(wh.read("t").where("id LIKE 'O%'").select("id", "first", "value")) == wanted
+
+
+def test_no_key_is_overlooked_and_most_others_are(spark):
+    keys = spark.range(0, 100_000, 50).selectExpr("concat('O', id) AS k")
+    marked = mark_possible(spark.range(100_000).selectExpr("concat('O', id) AS k", "id"), keys, "k", 2000)
+    assert marked.where("id % 50 = 0 AND NOT _possible").count() == 0
+    assert marked.where("id % 50 <> 0 AND _possible").count() < 10_000
+
+
+def test_orders_of_a_load_are_cleaned_once(spark, scratch, monkeypatch):
+    wh, star = made(spark, scratch, "once"), pipeline.star_of(raw(spark, FIRST))
+    held, staged = [], warehouse.stage_star_merge
+
+    def watched(*args):
+        held.append(star.orders.storageLevel.useMemory)
+        return staged(*args)
+
+    monkeypatch.setattr(warehouse, "stage_star_merge", watched)
+    assert load_star(wh, star, "2024-02-01 00:00:00")[3] == ("fact_orders", 4, 0)
+    assert held == [True] * 4 and not star.orders.storageLevel.useMemory
